@@ -76,7 +76,7 @@ def narrowest_type(df: DataFrame, columns: list[str]) -> dict[str, str]:
     """Narrowest of int, bigint, double and string holding every non-empty trimmed value.
 
     One distributed aggregate over the columns; only the per-column verdicts
-    reach the driver.  A column with no value at all is typed string.
+    reach the driver.  A column with no value at all gets ``None`` (undecided).
     """
     if not columns:
         return {}
@@ -97,7 +97,7 @@ def narrowest_type(df: DataFrame, columns: list[str]) -> dict[str, str]:
     out = {}
     for name in columns:
         if not row[f"{name}__n"]:
-            out[name] = "string"
+            out[name] = None
         elif row[f"{name}__int"]:
             out[name] = "int"
         elif row[f"{name}__bigint"]:

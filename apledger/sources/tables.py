@@ -31,7 +31,7 @@ def staged_view(rows: DataFrame, spec: FeedSpec, extra_types: dict[str, str] | N
         known = extra_types or {}
         unknown = [c for c in extra if c not in known]
         types.update(known)
-        types.update(narrowest_type(rows, unknown))
+        types.update({c: t or "string" for c, t in narrowest_type(rows, unknown).items()})
     ordered = rows.select(*hinted, *extra, *[c for c in LINEAGE if c in rows.columns])
     return apply_hints(ordered, types, keep=LINEAGE)
 
