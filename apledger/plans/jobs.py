@@ -56,6 +56,21 @@ def silver_invoices_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*cols)
 
 
+# --- staging view of the feed tables ----------------------------------------
+
+def schema_hints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resolved staged invoice schema: one row per column with its type and position."""
+    staged = m.staged_invoices(spark, data_dir)
+    rows = [(name, type_name, i) for i, (name, type_name) in enumerate(staged.dtypes)]
+    return spark.createDataFrame(rows, "column string, type string, position int")
+
+
+def rescued_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged invoice rows with values that did not fit their hinted types, original text kept."""
+    staged = m.staged_invoices(spark, data_dir)
+    return staged.where(F.col("_rescued_data").isNotNull()).select("file_id", "InvoiceID", "_rescued_data")
+
+
 # --- dates and audits -------------------------------------------------------
 
 def standardize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
