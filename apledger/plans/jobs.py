@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from apledger.feeds import INVOICES
 from apledger.functions.dates import month_key, parse_strict_date
 from apledger.functions.text import clean_id, title_words
-from apledger.operators import lineage, quality, reconcile, reports, sketches
+from apledger.operators import lineage, models, quality, reconcile, reports, sketches
 from apledger.operators.payables import aging_days_from_due, on_time_payment
 from apledger.plans import medallion as m
 from apledger.session import ensure_checkpoint_dir
@@ -301,3 +301,25 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_heavy_suppliers(m.staged_invoices(spark, data_dir))
+
+
+# --- learned estimates ------------------------------------------------------
+
+def late_payment_classifier(spark: SparkSession, data_dir: str, cutoff=models.DEFAULT_CUTOFF) -> DataFrame:
+    return models.late_payment_classifier(silver_invoices(spark, data_dir), cutoff)
+
+
+def days_to_pay_regression(spark: SparkSession, data_dir: str, cutoff=models.DEFAULT_CUTOFF) -> DataFrame:
+    return models.days_to_pay_regression(silver_invoices(spark, data_dir), cutoff)
+
+
+def category_inference(spark: SparkSession, data_dir: str, cutoff=models.DEFAULT_CUTOFF) -> DataFrame:
+    return models.category_inference(silver_invoices(spark, data_dir), cutoff)
+
+
+def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.invoice_anomaly_scores(silver_invoices(spark, data_dir))
+
+
+def spend_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
+    return models.spend_forecast(monthly_spend(spark, data_dir), horizon)
