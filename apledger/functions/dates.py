@@ -12,43 +12,51 @@ Two rules are offered:
 * ``parse_strict_date`` - the first of a fixed list of zero-padded patterns that
   matches the whole, untrimmed text.
 
-Both are pure Catalyst expressions: a regular-expression guard picks the shape
-and ``try_to_date`` checks the calendar, so invalid days give NULL.
+Both are pure Catalyst expressions.  In the flexible rule regular-expression
+guards pick the shape and rewrite the text as year|month|day; a calendar check
+then gives NULL for days that do not exist, with no per-value formatter or
+exception.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apledger.functions.text import strip_whitespace
 
 _MONTH = "(1[0-2]|0[1-9]|[1-9])"
 _DAY = "(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])"
-_YEAR4 = "((?!0000)[0-9]{4})"
 
-# (guard regex, replacement giving y-M-d text) in the order they are tried.
+# Shapes of the flexible rule in the order tried: a guard regex and the
+# replacement that rewrites a matching text as "year|month|day".
 _FLEXIBLE_SHAPES = [
     # month/day/4-digit year
-    [(f"^{_MONTH}/{_DAY}/{_YEAR4}$", "$3-$1-$2")],
-    # month/day/2-digit year: 69-99 -> 1969-1999, 00-68 -> 2000-2068
-    [(f"^{_MONTH}/{_DAY}/(69|[7-9][0-9])$", "19$3-$1-$2"),
-     (f"^{_MONTH}/{_DAY}/([0-5][0-9]|6[0-8])$", "20$3-$1-$2")],
+    [(f"^{_MONTH}/{_DAY}/([0-9]{{4}})$", "$3|$1|$2")],
+    # month/day/2-digit year: 69-99 is 1969-1999, 00-68 is 2000-2068
+    [(f"^{_MONTH}/{_DAY}/(69|[7-9][0-9])$", "19$3|$1|$2"),
+     (f"^{_MONTH}/{_DAY}/([0-5][0-9]|6[0-8])$", "20$3|$1|$2")],
     # 4-digit year-month-day
-    [(f"^{_YEAR4}-{_MONTH}-{_DAY}$", "$1-$2-$3")],
+    [(f"^([0-9]{{4}})-{_MONTH}-{_DAY}$", "$1|$2|$3")],
     # day/month/4-digit year
-    [(f"^{_DAY}/{_MONTH}/{_YEAR4}$", "$3-$2-$1")],
+    [(f"^{_DAY}/{_MONTH}/([0-9]{{4}})$", "$3|$2|$1")],
 ]
+# Why the first matching guard decides: once a guard matches, month and day
+# are in range and only the day can exceed its month; a later shape could then
+# match only with a month above 12, another separator or another year length,
+# which its guard rejects.  Both copies of a text carry the same numbers.
 
 
-def _try_shape(text: Column, rules) -> Column:
-    options = [
-        F.when(text.rlike(pattern),
-               F.try_to_date(F.regexp_replace(F.regexp_replace(text, pattern, repl), " ", ""),
-                             "yyyy-M-d"))
-        for pattern, repl in rules
-    ]
-    return options[0] if len(options) == 1 else F.coalesce(*options)
+def days_in_month(y: Column, m: Column) -> Column:
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    return (F.when(m == 2, F.when(leap, 29).otherwise(28))
+            .when(m.isin(4, 6, 9, 11), 30).otherwise(31))
+
+
+def calendar_date(y: Column, m: Column, d: Column) -> Column:
+    """The date y-m-d, or NULL when it is not a real calendar date (year 1 to 9999)."""
+    ok = (y >= 1) & (y <= 9999) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= days_in_month(y, m))
+    return F.when(ok, F.make_date(y, m, d))
 
 
 def drop_leading_zero(text: Column) -> Column:
@@ -56,15 +64,52 @@ def drop_leading_zero(text: Column) -> Column:
     return F.regexp_replace(text, "\\b0([0-9])", "$1")
 
 
-def parse_flexible_date(c: Column) -> Column:
-    """Parse a mixed-format date string; anything else gives NULL."""
-    text = strip_whitespace(c)
-    short = drop_leading_zero(text)
-    attempts = []
+def canonical_date_text(text: Column, short: Column) -> Column:
+    """``year|month|day`` from the first shape whose guard matches the stripped
+    text or its zero-dropped copy; NULL when none does."""
+    options = []
     for rules in _FLEXIBLE_SHAPES:
-        attempts.append(_try_shape(text, rules))
-        attempts.append(_try_shape(short, rules))
-    return F.when(text != "", F.coalesce(*attempts))
+        for t in (text, short):
+            for pattern, repl in rules:
+                options.append(F.when(t.rlike(pattern), F.regexp_replace(t, pattern, repl)))
+    return F.coalesce(*options)
+
+
+def date_from_canonical(canon: Column) -> Column:
+    """The date of a ``year|month|day`` text (numbers of at most four digits)."""
+    parts = F.split(canon, "[|]")
+    return calendar_date(parts.getItem(0).cast("int"), parts.getItem(1).cast("int"),
+                         F.trim(parts.getItem(2)).cast("int"))
+
+
+def parse_flexible_date(c: Column) -> Column:
+    """Parse a mixed-format date string; anything else gives NULL.
+
+    Column form, for use inside other expressions: the stripped text and its
+    canonical form are bound as lambda variables, so each is computed once
+    per value.  For whole columns of a table ``with_parsed_dates`` is faster.
+    """
+    def from_text(t: Column) -> Column:
+        canon = F.transform(F.array(canonical_date_text(t, drop_leading_zero(t))), date_from_canonical)
+        return F.element_at(canon, 1)
+    return F.element_at(F.transform(F.array(strip_whitespace(c)), from_text), 1)
+
+
+def with_parsed_dates(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add or replace date columns parsed by the flexible rule: ``{output: input}``.
+
+    The stripped text, its zero-dropped copy and the canonical year|month|day
+    text are separate projections, so each is computed once per value.
+    """
+    if not columns:
+        return df
+    names = {out: (f"__s_{i}", f"__n_{i}", f"__c_{i}") for i, out in enumerate(columns)}
+    out = df.withColumns({names[o][0]: strip_whitespace(F.col(i)) for o, i in columns.items()})
+    out = out.withColumns({names[o][1]: drop_leading_zero(F.col(names[o][0])) for o in columns})
+    out = out.withColumns({names[o][2]: canonical_date_text(F.col(names[o][0]), F.col(names[o][1]))
+                           for o in columns})
+    out = out.withColumns({o: date_from_canonical(F.col(names[o][2])) for o in columns})
+    return out.drop(*[c for trio in names.values() for c in trio])
 
 
 # Pattern list of the strict rule, in the order tried, with the text shape each needs.

@@ -25,13 +25,23 @@ _INTEGER_SHAPE = "^[+-]?[0-9]+$"
 _DOUBLE_SHAPE = "^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
+# Digit counts that can never overflow, so a plain cast is safe (and much
+# cheaper than a cast that must trap failures).
+_SAFE_DIGITS = {"int": 9, "bigint": 18}
+
+
 def typed_value(raw: Column, type_name: str) -> Column:
     """Type one raw text value by the hint rule."""
     if type_name == "string":
         return raw
     text = strip_whitespace(raw)
-    shape = _DOUBLE_SHAPE if type_name == "double" else _INTEGER_SHAPE
-    return F.when(text.rlike(shape), text.try_cast(type_name))
+    if type_name == "double":
+        # Any text of this shape is a valid double literal (huge exponents give infinity).
+        return F.when(text.rlike(_DOUBLE_SHAPE), text.cast("double"))
+    digits = F.length(F.ltrim(F.ltrim(text, F.lit("+")), F.lit("-")))
+    return (F.when(~text.rlike(_INTEGER_SHAPE), F.lit(None).cast(type_name))
+            .when(digits <= _SAFE_DIGITS.get(type_name, 0), text.cast(type_name))
+            .otherwise(text.try_cast(type_name)))
 
 
 def does_not_fit(raw: Column, typed: Column) -> Column:

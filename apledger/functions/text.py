@@ -13,9 +13,14 @@ WHITESPACE_CLASS = (
 )
 
 
+# The same characters listed out, for trim(BOTH ... FROM ...).
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_whitespace(c: Column) -> Column:
     """Remove whitespace of any kind (tabs, non-breaking spaces, ...) from both ends."""
-    return F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.trim(c, F.lit(WHITESPACE_CHARS))
 
 
 def title_words(c: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apledger.functions.dates import month_key, parse_flexible_date
+from apledger.functions.dates import month_key, with_parsed_dates
 from apledger.functions.text import clean_id, title_words
 
 DATE_COLUMNS = ("invoice_date", "due_date", "paid_date")
@@ -19,10 +19,9 @@ TEXT_COLUMNS = ("category",)
 ID_COLUMNS = ("invoice_id", "cost_center", "poid")
 
 
-def standardize_dates(df: DataFrame, columns=DATE_COLUMNS, parser=parse_flexible_date) -> DataFrame:
-    """Parse the named date columns in place; absent columns are skipped."""
-    present = {c: parser(F.col(c)) for c in columns if c in df.columns}
-    return df.withColumns(present) if present else df
+def standardize_dates(df: DataFrame, columns=DATE_COLUMNS) -> DataFrame:
+    """Parse the named date columns in place by the flexible rule; absent columns are skipped."""
+    return with_parsed_dates(df, {c: c for c in columns if c in df.columns})
 
 
 def clean_text(df: DataFrame, text_columns=TEXT_COLUMNS, id_columns=ID_COLUMNS) -> DataFrame:

@@ -13,8 +13,18 @@ LINEAGE = ["file_id"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` from ``data_dir``.
+
+    A table stored in fewer splits than the cluster has task slots (one small
+    file, one row group) is spread round-robin over the slots, so the
+    per-row parsing that follows runs on every core.  Large tables already
+    have many more splits than slots and are read as they are.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
+    return df
 
 
 def staged_view(rows: DataFrame, spec: FeedSpec, extra_types: dict[str, str] | None = None) -> DataFrame:
