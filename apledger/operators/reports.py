@@ -98,19 +98,27 @@ def on_time_rate_by_supplier(silver: DataFrame) -> DataFrame:
 
 
 def days_to_pay_by_month(silver: DataFrame) -> DataFrame:
+    """Per payment month: paid invoices, mean and lower-median days to pay, mean days past due.
+
+    One aggregation to a (payment month, days to pay) histogram carries every
+    measure; the per-month figures and the median are both read from it, so
+    silver is computed once (the two readers share the histogram's shuffle).
+    """
     paid = silver.where(F.col("paid_date").isNotNull()).select(
         month_key(F.col("paid_date")).alias("pay_month"),
         F.datediff("paid_date", "invoice_date").alias("dtp"),
         F.datediff("paid_date", "due_date").alias("dpd"))
-    main = paid.groupBy("pay_month").agg(
-        F.count(F.lit(1)).alias("paid_invoices"),
-        F.avg("dtp").cast("double").alias("avg_days_to_pay"),
-        F.avg("dpd").cast("double").alias("avg_days_past_due"))
-    hist = paid.where(F.col("dtp").isNotNull()).groupBy("pay_month", "dtp").agg(F.count(F.lit(1)).alias("n"))
-    med = lower_median_of_counts(hist, ["pay_month"], "dtp").withColumnRenamed("median", "median_days_to_pay")
+    hist = paid.groupBy("pay_month", "dtp").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("dpd").alias("dpd_sum"), F.count("dpd").alias("dpd_n"))
+    main = hist.groupBy("pay_month").agg(
+        F.sum("n").alias("paid_invoices"),
+        (F.sum(F.col("dtp") * F.col("n")) / F.sum(F.when(F.col("dtp").isNotNull(), F.col("n")))).alias("avg_days_to_pay"),
+        (F.sum("dpd_sum") / F.sum("dpd_n")).alias("avg_days_past_due"))
+    med = lower_median_of_counts(hist.where(F.col("dtp").isNotNull()), ["pay_month"], "dtp").withColumnRenamed(
+        "median", "median_days_to_pay")
     return (main.join(med, "pay_month", "left")
-            .select("pay_month", "paid_invoices", "avg_days_to_pay",
-                    F.col("median_days_to_pay").cast("int"), "avg_days_past_due"))
+            .select("pay_month", F.col("paid_invoices").cast("bigint"), F.col("avg_days_to_pay").cast("double"),
+                    F.col("median_days_to_pay").cast("int"), F.col("avg_days_past_due").cast("double")))
 
 
 def payment_terms_profile(silver: DataFrame) -> DataFrame:
