@@ -37,8 +37,12 @@ def as_of_date(df: DataFrame, invoice: str = "invoice_date", paid: str = "paid_d
 
 
 def with_as_of(df: DataFrame, invoice: str = "invoice_date", paid: str = "paid_date") -> DataFrame:
-    """Attach the as-of date to every row (one-row broadcast, so no shuffle of ``df``)."""
-    return df.crossJoin(F.broadcast(as_of_date(df, invoice, paid).withColumnRenamed("as_of", "_as_of")))
+    """Attach the as-of date to every row as a scalar subquery.
+
+    The one-row aggregate runs once per query; when no output column uses the
+    as-of date, Catalyst prunes the subquery and the extra scan with it.
+    """
+    return df.withColumn("_as_of", as_of_date(df, invoice, paid).scalar())
 
 
 def on_time_payment(paid: Column, due: Column, as_of: Column) -> Column:
