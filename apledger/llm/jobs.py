@@ -14,6 +14,8 @@ from apledger.llm.neighbours import nearest_by_product
 from apledger.llm.packing import pack_documents
 from apledger.llm.sharding import shard_rows
 from apledger.llm.simhash import simhash_components
+from apledger.llm.suffix_merge import remove_repeated_strings
+from apledger.llm.suffix_trees import remove_repeated_sequences
 from apledger.llm.toxicity import learn_toxicity, score_toxicity
 
 TOKENIZER = "word_bpe_49k.json"
@@ -96,3 +98,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
         F.forall("x", lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)))).select(
         "vec_id", F.transform("x", lambda v: F.floor(v * 256)).alias("vector"))
     return nearest_by_product(vectors.where("vec_id % 50 = 0"), vectors, k)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that also start earlier in the corpus."""
+    found = remove_repeated_strings(read(spark, data_dir, "documents"))
+    return found.select("doc_id", F.col("size").alias("n_bytes"), F.col("removed").alias("n_removed"),
+                        F.col("runs").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 13-word sequences that also stand in one with a smaller id."""
+    found = remove_repeated_sequences(read(spark, data_dir, "documents"))
+    return found.select("doc_id", F.col("size").alias("n_words"), F.col("removed").alias("n_removed"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
