@@ -333,14 +333,15 @@ def repeated_spans(documents: DataFrame, reading: Reading,
 
     `documents` has doc_id (long) and text (binary).  `compare` takes the runs
     of suffixes that share a partition and gives (doc_id, start, end).  Spans
-    may overlap; NULL stands for none.
+    may overlap.
     """
-    listed = documents.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    anchors = listed.mapInArrow(lambda b: _list_anchors(b, reading), "gram long, context int, doc_id long, pos int, last int")
+    known = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
+    anchors = known.where("text IS NOT NULL").mapInArrow(lambda b: _list_anchors(b, reading), "gram long, context int, doc_id long, pos int, last int")
     settled = (anchors.repartition("gram").sortWithinPartitions("gram", "context", "doc_id", "pos")
                .mapInArrow(lambda b: _classify(b, reading), "doc_id long, kind byte, a int, b int"))
-    flags = settled.groupBy("doc_id").agg(F.collect_list(F.struct("kind", "a", "b")).alias("flags"))
-    flagged = documents.join(flags, "doc_id", "left")
+    flags = settled.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("kind", "a", "b")).alias("flags"))
+    # Both uses below read the texts by the same keys and columns, so Spark shuffles them once.
+    flagged = known.join(flags, "doc_id", "left")
     only = lambda kind: (flagged.select("doc_id", F.filter("flags", lambda f: f.kind == kind).alias("flags"), "text")
                          .where(F.size("flags") > 0))
     buckets = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -354,8 +355,9 @@ def repeated_spans(documents: DataFrame, reading: Reading,
     more = edges.union(crowded).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("more"))
     sure = F.transform(F.filter("flags", lambda f: f.kind == SPAN), lambda f: F.struct(f.a.alias("start"), f.b.alias("end")))
     none = F.array().cast("array<struct<start:int,end:int>>")
-    return flagged.join(more, "doc_id", "left").select(
+    found = flagged.join(more, "doc_id", "left").select(
         "doc_id", "text", F.concat(F.coalesce(sure, none), F.coalesce("more", none)).alias("spans"))
+    return found.union(documents.where("doc_id IS NULL").select("doc_id", "text", none))
 
 
 def without_repeats(found: DataFrame, reading: Reading) -> DataFrame:
