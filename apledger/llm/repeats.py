@@ -327,6 +327,12 @@ def _windows(batches: Iterator[pa.RecordBatch], reading: Reading) -> Iterator[pa
                                           pa.array(np.concatenate(offset).astype(np.int32))], names=["content", "doc_id", "start"])
 
 
+def texts_of(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, text as UTF-8).  An id is not given a second name: equal reads must look equal to Spark to share a shuffle."""
+    rows = documents.select(id_col, F.col(text_col).cast("binary").alias("text"))
+    return rows if id_col == "doc_id" else rows.withColumnRenamed(id_col, "doc_id")
+
+
 def repeated_spans(documents: DataFrame, reading: Reading,
                    compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
     """(doc_id, text, spans): for every document the places of windows that also start earlier.

@@ -14,9 +14,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from apledger.llm.repeats import Reading, Suffixes, repeated_around, repeated_spans, shared_length, without_repeats
+from apledger.llm.repeats import Reading, Suffixes, repeated_around, repeated_spans, shared_length, texts_of, without_repeats
 
 WINDOW = 100
 GRAM = 32
@@ -92,5 +91,4 @@ def remove_repeated_strings(documents: DataFrame, window: int = WINDOW, gram: in
     working sizes of Reading.
     """
     reading = Reading(window, gram, words=False, within=True, **limits)
-    rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return without_repeats(repeated_spans(rows, reading, lambda b: _compare(b, reading)), reading)
+    return without_repeats(repeated_spans(texts_of(documents, id_col, text_col), reading, lambda b: _compare(b, reading)), reading)
