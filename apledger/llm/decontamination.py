@@ -141,20 +141,13 @@ class ItemAutomaton:
         return [(first, end + 1) for first, end in _stretches(joined) if end + 1 - first >= self.shortest]
 
 
-def cut(text: str, spans: Iterable[int]) -> tuple[int, str]:
-    """Number of words in the spans (first, end, first, end, ...) and the text without them.
-
-    What stands between two removed neighbours goes too.
-    """
-    words = [m.span() for m in WORD.finditer(normalised(text))]
-    hit = np.zeros(len(words), dtype=bool)
-    for first, end in np.asarray(spans, dtype=np.int64).reshape(-1, 2).tolist():
-        hit[first:end] = True
-    kept, at = [], 0
+def cut(text: str, hit: np.ndarray) -> str:
+    """The text without its hit words and what stands between two neighbouring ones."""
+    words, kept, at = [m.span() for m in WORD.finditer(normalised(text))], [], 0
     for first, end in _stretches(hit):
         kept.append(text[at:words[first][0]])
         at = words[end - 1][1]
-    return int(hit.sum()), "".join([*kept, text[at:]])
+    return "".join([*kept, text[at:]])
 
 
 def _stretches(flags: np.ndarray) -> list[tuple[int, int]]:
@@ -176,21 +169,20 @@ def item_blocks(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "
     yield ItemAutomaton(block, window)
 
 
-def _search(automaton: Broadcast, text: Column) -> Column:
-    def search(texts: pd.Series) -> pd.DataFrame:
+def _search(automaton: Broadcast, text: Column, spans: Column) -> Column:
+    """What a text shares with one block of items, added to the spans found in earlier blocks."""
+    def search(texts: pd.Series, known: pd.Series) -> pd.DataFrame:
         found = []
-        for t in texts:
+        for t, before in zip(texts, known):
             words = WORD.findall(normalised(t))
             hit, items = automaton.value.search(words)
-            found.append((len(words), [x for s in _stretches(hit) for x in s], list(items)))
-        return pd.DataFrame(found, columns=["n_words", "spans", "items"])
-
-    return F.pandas_udf(search, "n_words long, spans array<long>, items array<string>")(text)
-
+            for first, end in np.asarray(before, dtype=np.int64).reshape(-1, 2).tolist():
+                hit[first:end] = True
+            found.append((len(words), int(hit.sum()), [x for s in _stretches(hit) for x in s], list(items),
+                          cut(t, hit) if hit.any() else None))
+        return pd.DataFrame(found, columns=["n_words", "n_hit", "spans", "items", "clean"])
 
-def _cut_all(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    """Texts come as NULL where nothing is to be cut."""
-    return pd.DataFrame([(0, None) if t is None else cut(t, s) for t, s in zip(texts, spans)], columns=["n_hit", "text"])
+    return F.pandas_udf(search, "n_words long, n_hit long, spans array<long>, items array<string>, clean string")(text, spans)
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text",
@@ -206,17 +198,14 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, id_col: str = "ite
     checkpoint() in between, so that an executor holds one automaton at a time.
     """
     context = documents.sparkSession.sparkContext
-    empty = F.array().cast("array<long>"), F.array().cast("array<string>")
-    found = documents.withColumns({"_spans": empty[0], "_items": empty[1]})
+    found = documents.withColumns({"_spans": F.array().cast("array<long>"), "_items": F.array().cast("array<string>")})
     for number, automaton in enumerate(item_blocks(benchmark, id_col, text_col, window, block_chars)):
         if number:
             found = found.checkpoint()
-        found = found.withColumn("_found", _search(context.broadcast(automaton), F.col(text_col))).withColumns({
-            "n_words": F.col("_found.n_words"), "_spans": F.concat("_spans", "_found.spans"),
-            "_items": F.array_union("_items", "_found.items")}).drop("_found")
-    changed = F.when(F.size("_spans") > 0, F.col(text_col))
-    cut_all = F.pandas_udf(_cut_all, "n_hit long, text string")
-    return (found.withColumn("_cut", cut_all(changed, F.col("_spans")))
-            .withColumns({"n_hit": F.col("_cut.n_hit"), "items": F.array_sort("_items"),
-                          "clean_text": F.coalesce("_cut.text", F.col(text_col))})
-            .drop("_cut", "_spans", "_items"))
+        search = _search(context.broadcast(automaton), F.col(text_col), F.col("_spans"))
+        found = found.withColumn("_found", search).withColumns({
+            "_spans": F.col("_found.spans"), "_items": F.array_union("_items", "_found.items"),
+            "_counts": F.struct("_found.n_words", "_found.n_hit"), "_clean": F.col("_found.clean")}).drop("_found")
+    return found.withColumns({
+        "n_words": F.col("_counts.n_words"), "n_hit": F.col("_counts.n_hit"), "items": F.array_sort("_items"),
+        "clean_text": F.coalesce("_clean", F.col(text_col))}).drop("_spans", "_items", "_counts", "_clean")

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 8_000
-VOCABULARY = 100_000
-LONGEST_GRAM = 5
-REMEMBERED_WORDS = 200_000
+VOCABULARY = 50_000
+LONGEST_GRAM = 4
+REMEMBERED_WORDS = 50_000
 
 
 @dataclass
@@ -34,7 +34,7 @@ class LanguageModel:
     words: dict[str, int]
     grams: dict[str, int]
     scores: np.ndarray
-    unseen: dict[str, int] = field(default_factory=dict)
+    unseen: dict[str, list[int]] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, counts: list[tuple[str, str, int]], longest: int = LONGEST_GRAM) -> LanguageModel:
@@ -57,43 +57,45 @@ class LanguageModel:
         return cls(languages, {w: i for i, w in enumerate(names[:known])},
                    {g: i for i, g in enumerate(names[known:], known)}, scores)
 
-    def backed_off(self, word: str) -> np.ndarray:
-        """Mean score of the longest known n-grams that cover the word from left to right."""
-        marked, at, found = f"^{word}$", 0, []
-        while at < len(marked):
-            for size in range(LONGEST_GRAM, 0, -1):
-                row = self.grams.get(marked[at:at + size])
-                if row is not None:
-                    found.append(row)
-                    break
-            at += size
-        return self.scores[found].mean(axis=0) if found else np.zeros(len(self.languages))
+    def backed_off(self, word: str) -> list[int]:
+        """The longest known n-grams that cover the word from left to right."""
+        found = self.unseen.get(word)
+        if found is None:
+            marked, at, found = f"^{word}$", 0, []
+            while at < len(marked):
+                for size in range(LONGEST_GRAM, 0, -1):
+                    row = self.grams.get(marked[at:at + size])
+                    if row is not None:
+                        found.append(row)
+                        break
+                at += size
+            if len(self.unseen) >= REMEMBERED_WORDS:
+                self.unseen.clear()
+            self.unseen[word] = found
+        return found
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its posterior probability; ('und', 0) without a letter or a model."""
+        """The likeliest language and its posterior probability; ('und', 0) without a letter or a model.
+
+        An unseen word weighs as much as a known one: the mean of its n-grams.
+        """
         tokens = Counter(WORD.findall(text.lower())) if text else {}
         if not tokens or not self.languages:
             return UNDETERMINED, 0.0
-        known = [(self.words[w], n) for w, n in tokens.items() if w in self.words]
-        total = np.zeros(len(self.languages))
-        if known:
-            rows, times = np.array(known).T
-            total += times @ self.scores[rows]
+        rows, times = [], []
         for word, n in tokens.items():
-            if word not in self.words:
-                total += n * self._remembered(word)
+            row = self.words.get(word)
+            if row is not None:
+                rows.append(row)
+                times.append(n)
+            elif found := self.backed_off(word):
+                rows += found
+                times += [n / len(found)] * len(found)
+        total = np.array(times) @ self.scores[rows] if rows else np.zeros(len(self.languages))
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
         return self.languages[best], float(odds[best] / odds.sum())
 
-    def _remembered(self, word: str) -> np.ndarray:
-        seen = self.unseen.get(word)
-        if seen is None:
-            if len(self.unseen) >= REMEMBERED_WORDS:
-                self.unseen.clear()
-            seen = self.unseen[word] = self.backed_off(word)
-        return seen
-
 
 def _log_share(counts: dict[str, np.ndarray]) -> tuple[list[str], np.ndarray]:
     """Names and their smoothed log frequency per language."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 END_OF_DOCUMENT = 1
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 300_000
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -35,9 +35,10 @@ class Limits:
 
 
 class ChunkEncoder(dict):
-    """Token ids (little-endian 32-bit) of chunks between white space, each tokenised once.
+    """Token ids (little-endian 32-bit) of chunks between white space; the first ones met are remembered.
 
-    Fits tokenizers that drop white space and never join text across it.
+    Fits tokenizers that drop white space, and that join neither text across
+    it nor letters with a comma or full stop.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -45,9 +46,11 @@ class ChunkEncoder(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= REMEMBERED_CHUNKS:
-            self.clear()
-        ids = self[chunk] = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if chunk[-1:] in (",", ".") and chunk[:-1].isalpha():
+            return self[chunk[:-1]] + self[chunk[-1]]
+        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if len(self) < REMEMBERED_CHUNKS:
+            self[chunk] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:

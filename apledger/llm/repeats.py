@@ -49,7 +49,7 @@ class Reading:
     """Whether an earlier start in the same document counts."""
     crowd: int = 1000
     """Different contexts of one anchor beyond which its windows are compared one by one."""
-    block: int = 1 << 20
+    block: int = 1 << 19
     """Symbols that a task looks at together."""
 
     @property

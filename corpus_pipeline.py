@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apledger.llm.decontamination import decontaminate
-from apledger.llm.jobs import read, tokenizer_path
+from apledger.llm.jobs import expect_long_texts, read, tokenizer_path
 from apledger.llm.language import UNDETERMINED, identify_languages, learn_languages
 from apledger.llm.packing import pack_documents
 from apledger.llm.simhash import simhash_components
@@ -32,6 +32,7 @@ def _with_text(documents: DataFrame, text: str) -> DataFrame:
 
 def language_identification(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents written in a language; those without a letter go.  A missing language is filled in."""
+    expect_long_texts(spark)
     found = identify_languages(documents, learn_languages(documents)).where(F.col("lang_pred") != UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(documents.columns)
 
