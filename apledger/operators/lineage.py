@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from apledger.functions.text import squash_casefold, alnum_casefold
-from apledger.operators.joins import broadcast_if_small
+from apledger.functions.text import alnum_casefold, squash_casefold
+from apledger.operators.components import connected_components
 
 CURRENT_COLUMNS = ["invoice_id", "supplier_id", "invoice_date", "due_date", "paid_date",
                    "invoice_amount", "file_id", "arrived_at"]
@@ -24,7 +24,7 @@ def with_arrival(rows: DataFrame, files: DataFrame) -> DataFrame:
     checked small, else joined by shuffle (adaptive execution splits a file
     that holds a large share of the rows).
     """
-    m = broadcast_if_small(files.select("file_id", "path", "arrived_at"))
+    m = files.select("file_id", "path", "arrived_at")
     return rows.join(m, "file_id", "left")
 
 
@@ -125,33 +125,19 @@ def export_supplier_name_mismatch(export: DataFrame, current_names: DataFrame) -
         "supplier_id", "export_name", "master_name", "rows")
 
 
-def supplier_entity_resolution(silver_suppliers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def supplier_entity_resolution(silver_suppliers: DataFrame) -> DataFrame:
     """Connected components of supplier keys linked by equal normalized names.
 
-    Min-label propagation over the bipartite key-name graph: each round a
-    name takes the smallest label of its keys and a key the smallest label of
-    its names, until no label changes.  Each round is two small shuffles;
-    lineage is cut by checkpointing the labels every round.
+    Every key of a name is linked to the smallest key with that name, so a
+    name shared by many keys gives as many links, not pairs.  Keys that never
+    had a name are left out; names without a letter or digit link nothing.
     """
-    edges = (silver_suppliers.where(F.col("supplier_id").isNotNull() & F.col("supplier").isNotNull())
-             .select("supplier_id", alnum_casefold(F.col("supplier")).alias("norm"))
-             .where(F.col("norm") != "").distinct())
-    keys = silver_suppliers.where(F.col("supplier_id").isNotNull()).select("supplier_id").distinct()
-    labels = keys.select("supplier_id", F.col("supplier_id").alias("label")).checkpoint()
-    edges = edges.checkpoint()
-    for _ in range(max_rounds):
-        name_label = edges.join(labels, "supplier_id").groupBy("norm").agg(F.min("label").alias("nl"))
-        key_label = edges.join(name_label, "norm").groupBy("supplier_id").agg(F.min("nl").alias("kl"))
-        updated = (labels.join(key_label, "supplier_id", "left")
-                   .select("supplier_id", F.least("label", F.coalesce("kl", "label")).alias("label"),
-                           (F.coalesce("kl", "label") < F.col("label")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            break
-    else:
-        raise RuntimeError("entity resolution did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("supplier_id", F.col("label").cast("int").alias("entity_id"),
-                                               F.col("size").cast("bigint"))
+    named = (silver_suppliers.where(F.col("supplier_id").isNotNull() & F.col("supplier").isNotNull())
+             .select("supplier_id", alnum_casefold(F.col("supplier")).alias("norm")).distinct())
+    lowest = named.where("norm != ''").groupBy("norm").agg(F.min("supplier_id").alias("lowest"))
+    entities = connected_components(named.join(lowest, "norm"), "supplier_id", "lowest")
+    labels = (named.select("supplier_id").distinct()
+              .join(entities.withColumnRenamed("node", "supplier_id"), "supplier_id", "left")
+              .select("supplier_id", F.coalesce("component", "supplier_id").alias("entity_id")))
+    sizes = labels.groupBy("entity_id").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "entity_id").select("supplier_id", F.col("entity_id").cast("int").alias("entity_id"), "size")

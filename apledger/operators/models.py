@@ -17,7 +17,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from apledger.operators.joins import broadcast_if_small
 
 DEFAULT_CUTOFF = dt.date(2025, 1, 1)
 # Prior weight (in rows) that pulls a small group's estimate toward its parent's.
@@ -46,7 +45,7 @@ def late_payment_classifier(silver: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFra
         "invoice_id", "file_id", "supplier_id", "invoice_date", _terms(silver).alias("terms"))
     scored = (rows.crossJoin(F.broadcast(overall))
               .join(F.broadcast(by_terms), "terms", "left")
-              .join(broadcast_if_small(by_supplier), "supplier_id", "left"))
+              .join(by_supplier, "supplier_id", "left"))
     k = F.lit(SMOOTHING)
     p_terms = (F.coalesce("tl", F.lit(0.0)) + k * F.coalesce("p0", F.lit(0.5))) / (F.coalesce("tn", F.lit(0)) + k)
     p = (F.coalesce("sl", F.lit(0.0)) + k * p_terms) / (F.coalesce("sn", F.lit(0)) + k)
@@ -71,7 +70,7 @@ def days_to_pay_regression(silver: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFram
         F.sum("delay").alias("sg"), F.count("delay").alias("sgn"))
     rows = silver.where(F.col("invoice_date").isNotNull()).select(
         "invoice_id", "file_id", "supplier_id", "invoice_date", _terms(silver).alias("terms"))
-    scored = rows.crossJoin(F.broadcast(overall)).join(broadcast_if_small(by_supplier), "supplier_id", "left")
+    scored = rows.crossJoin(F.broadcast(overall)).join(by_supplier, "supplier_id", "left")
     k = F.lit(SMOOTHING)
     delay = (F.coalesce("sg", F.lit(0.0)) + k * F.coalesce("g0", F.lit(0.0))) / (F.coalesce("sgn", F.lit(0)) + k)
     mean = (F.coalesce("sd", F.lit(0.0)) + k * F.coalesce("d0", F.lit(0.0))) / (F.coalesce("sn", F.lit(0)) + k)
@@ -100,8 +99,8 @@ def category_inference(silver: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
                .orderBy(F.desc("n"), "category").limit(1).select(F.col("category").alias("all_mode")))
     rows = silver.where(F.col("invoice_date").isNotNull()).select("invoice_id", "file_id", "category",
                                                                   "supplier_id", "cost_center")
-    scored = (rows.join(broadcast_if_small(pair), ["supplier_id", "cost_center"], "left")
-              .join(broadcast_if_small(supplier), "supplier_id", "left")
+    scored = (rows.join(pair, ["supplier_id", "cost_center"], "left")
+              .join(supplier, "supplier_id", "left")
               .crossJoin(F.broadcast(overall)))
     return scored.select("invoice_id", "file_id", "category",
                          F.coalesce("pair_mode", "sup_mode", "all_mode").alias("predicted_category"))
@@ -128,11 +127,11 @@ def invoice_anomaly_scores(silver: DataFrame) -> DataFrame:
         F.percentile_approx("_la", 0.5, 1000).alias("_med"),
         F.percentile_approx("_terms", 0.5, 1000).alias("_usual_terms"),
         F.count(F.lit(1)).alias("_n"))
-    dev = base.join(broadcast_if_small(med), "supplier_id", "left").withColumn("_dev", F.abs(F.col("_la") - F.col("_med")))
+    dev = base.join(med, "supplier_id", "left").withColumn("_dev", F.abs(F.col("_la") - F.col("_med")))
     mad = dev.groupBy("supplier_id").agg(F.percentile_approx("_dev", 0.5, 1000).alias("_mad"))
     cat = base.groupBy("supplier_id", "category").agg(F.count(F.lit(1)).alias("_cn"))
-    scored = (dev.join(broadcast_if_small(mad), "supplier_id", "left")
-              .join(broadcast_if_small(cat), ["supplier_id", "category"], "left"))
+    scored = (dev.join(mad, "supplier_id", "left")
+              .join(cat, ["supplier_id", "category"], "left"))
     amount_z = (F.col("_la") - F.col("_med")) / (F.lit(1.4826) * F.greatest(F.col("_mad"), F.lit(0.01)))
     rarity = F.lit(1.0) - F.col("_cn") / F.col("_n")
     terms_gap = F.abs(F.col("_terms") - F.col("_usual_terms"))

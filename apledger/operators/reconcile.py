@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from apledger.functions.money import round_cents
 from apledger.operators.conform import move_column
-from apledger.operators.joins import broadcast_if_small
 
 
 def monthly_spend(silver: DataFrame) -> DataFrame:
@@ -43,11 +42,10 @@ def gold_invoice_supplier(silver_invoices: DataFrame, silver_suppliers: DataFram
     """Invoice facts with the supplier's name in place of its key (inner join).
 
     A key sent twice in the supplier master doubles its invoices; invoices with
-    NULL or unknown keys drop out.  The supplier side is broadcast when its size
-    is checked small; otherwise a shuffle join with adaptive skew splitting.
+    NULL or unknown keys drop out.  Spark picks the join by the supplier side's size.
     """
-    suppliers = broadcast_if_small(silver_suppliers.select("supplier_id", "supplier")
-                                   .where(F.col("supplier_id").isNotNull()))
+    suppliers = (silver_suppliers.select("supplier_id", "supplier")
+                 .where(F.col("supplier_id").isNotNull()))
     joined = silver_invoices.join(suppliers, "supplier_id", "inner").drop("supplier_id")
     ordered = [c for c in silver_invoices.columns if c != "supplier_id"]
     ordered.insert(4, "supplier")

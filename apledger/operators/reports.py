@@ -325,6 +325,5 @@ def split_invoice_candidates(silver: DataFrame, limit: float) -> DataFrame:
                         & (F.col("invoice_amount") < limit))
     per_id = rows.groupBy("supplier_id", "invoice_date", "invoice_id").agg(F.max("invoice_amount").alias("amount"))
     per_day = per_id.groupBy("supplier_id", "invoice_date").agg(
-        F.count(F.lit(1)).alias("invoices"), F.sum("amount").alias("_total"))
-    return (per_day.where((F.col("invoices") >= 2) & (F.col("_total") >= limit))
-            .select("supplier_id", "invoice_date", "invoices", round_cents(F.col("_total")).alias("total")))
+        F.count(F.lit(1)).alias("invoices"), round_cents(F.sum("amount")).alias("total"))
+    return per_day.where((F.col("invoices") >= 2) & (F.col("total") >= limit))

@@ -8,12 +8,10 @@ costs no more memory than any other.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from apledger.operators.joins import broadcast_if_small
 
 
 def approx_distinct_suppliers_by_month(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -53,29 +51,16 @@ def approx_heavy_suppliers(staged: DataFrame, support: float = 0.01) -> DataFram
 
 
 def audit_sample_by_supplier(silver: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """Uniform random sample of min(k, n) rows per supplier, reproducible by ``seed``.
-
-    Every row draws a uniform key; the sample is the k smallest keys of each
-    supplier.  To avoid sorting a large supplier's rows in one task, rows are
-    first thinned to those whose key is below a per-supplier bound that keeps
-    about k + 8 sqrt(k) + 16 rows in expectation; a supplier left with fewer
-    than min(k, n) rows (vanishingly rare) is redone over all its rows, so the
-    result is always exact.
+    """Uniform random sample of min(k, n) rows per supplier.
+
+    Rows are drawn by a hash of the seed, their values and, for equal rows,
+    their number, so the same seed and rows give the same sample however they
+    are partitioned.  Spark keeps at most k rows of a supplier per task
+    before it shuffles them.
     """
-    rows = silver.where(F.col("supplier_id").isNotNull()).select(
-        "supplier_id", "invoice_id", "file_id", "invoice_date", "invoice_amount").withColumn(
-        "_u", F.rand(seed))
-    counts = rows.groupBy("supplier_id").agg(F.count(F.lit(1)).alias("_n"))
-    keep = k + 8 * math.sqrt(k) + 16
-    bound = F.least(F.lit(1.0), F.lit(keep) / F.col("_n"))
-    # One row per supplier: broadcast when checked small, so the rows are thinned before any shuffle.
-    thinned = rows.join(broadcast_if_small(counts), "supplier_id").where(F.col("_u") <= bound)
-    w = Window.partitionBy("supplier_id").orderBy("_u")
-    picked = thinned.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    got = picked.groupBy("supplier_id").agg(F.count(F.lit(1)).alias("_got"))
-    short = counts.join(got, "supplier_id", "left").where(
-        F.coalesce("_got", F.lit(0)) < F.least(F.col("_n"), F.lit(k))).select("supplier_id")
-    redo = rows.join(short, "supplier_id", "left_semi").withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    ok = picked.join(short, "supplier_id", "left_anti")
-    cols = ["supplier_id", "invoice_id", "file_id", "invoice_date", "invoice_amount"]
-    return ok.select(*cols).unionByName(redo.select(*cols))
+    columns = ["supplier_id", "invoice_id", "file_id", "invoice_date", "invoice_amount"]
+    rows = silver.where(F.col("supplier_id").isNotNull()).select(*columns)
+    copy = F.row_number().over(Window.partitionBy(*columns).orderBy(F.lit(0)))
+    drawn = rows.withColumn("_copy", copy).withColumn("_draw", F.xxhash64(F.lit(seed), *columns, "_copy"))
+    rank = F.row_number().over(Window.partitionBy("supplier_id").orderBy("_draw", *columns))
+    return drawn.withColumn("_rank", rank).where(F.col("_rank") <= k).select(*columns)

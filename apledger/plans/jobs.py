@@ -20,19 +20,57 @@ from apledger.functions.text import clean_id, title_words
 from apledger.operators import lineage, models, quality, reconcile, reports, sketches
 from apledger.operators.payables import aging_days_from_due, on_time_payment
 from apledger.plans import medallion as m
-from apledger.session import ensure_checkpoint_dir
+from apledger.session import ensure_checkpoint_dir, shared_dir
+from apledger.sources.catalog import Environment
 from apledger.sources.tables import manifest, read_table, typed_export
 
 # --- medallion tables -------------------------------------------------------
 
-bronze_invoices = m.bronze_invoices
-bronze_suppliers = m.bronze_suppliers
-bronze_gl_totals = m.bronze_gl_totals
-silver_invoices = m.silver_invoices
-silver_suppliers = m.silver_suppliers
-silver_gl_totals = m.silver_gl_totals
-gold_invoice_supplier = m.gold_invoice_supplier
-gold_ap_gl_variance = m.gold_ap_gl_variance
+def _rebuilt(spark: SparkSession, rows: DataFrame, layer: str, name: str) -> DataFrame:
+    """Overwrite a table of the development environment and return it read back."""
+    env = Environment(spark, f"{shared_dir(spark)}/warehouse", "dev")
+    env.write(rows, layer, name)
+    return env.read(layer, name)
+
+
+def bronze_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices as staged, stamped and under plain names; rebuilds the table."""
+    return _rebuilt(spark, m.bronze_invoices(spark, data_dir), "bronze", "ap_invoices")
+
+
+def bronze_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers as staged, stamped and under plain names; rebuilds the table."""
+    return _rebuilt(spark, m.bronze_suppliers(spark, data_dir), "bronze", "suppliers")
+
+
+def bronze_gl_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger totals as staged, stamped; rebuilds the table."""
+    return _rebuilt(spark, m.bronze_gl_totals(spark, data_dir), "bronze", "gl_control_totals")
+
+
+def silver_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices with parsed dates, cleaned text and derived measures; rebuilds the table."""
+    return _rebuilt(spark, m.silver_invoices(spark, data_dir), "silver", "ap_invoices")
+
+
+def silver_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers with cleaned names; rebuilds the table."""
+    return _rebuilt(spark, m.silver_suppliers(spark, data_dir), "silver", "suppliers")
+
+
+def silver_gl_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger totals for reconciliation; rebuilds the table."""
+    return _rebuilt(spark, m.silver_gl_totals(spark, data_dir), "silver", "gl_control_totals")
+
+
+def gold_invoice_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices with their supplier's name; rebuilds the table."""
+    return _rebuilt(spark, m.gold_invoice_supplier(spark, data_dir), "gold", "ap_inv_sup")
+
+
+def gold_ap_gl_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which months AP spend differs from the ledger, and by how much; rebuilds the table."""
+    return _rebuilt(spark, m.gold_ap_gl_variance(spark, data_dir), "gold", "variance_ap_gl")
 
 
 def silver_invoices_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +91,7 @@ def silver_invoices_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["InvoiceID", "InvoiceDate", "DueDate", "PaidDate", "SupplierID", "Category", "CostCenter",
             "InvoiceAmount", "Currency", "POID", "Quantity", "UnitPrice_PO", "UnitPrice_Invoice", "Supplier",
             "file_id", "POAmount", "OnTimePayment", "AgingDays", "Month"]
-    return out.select(*cols)
+    return _rebuilt(spark, out.select(*cols), "silver", "ap_invoices_enriched")
 
 
 # --- staging view of the feed tables ----------------------------------------
@@ -82,25 +120,25 @@ def unparsed_date_rows(spark: SparkSession, data_dir: str, column: str = "Invoic
 
 
 def null_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.null_date_audit(silver_invoices(spark, data_dir))
+    return reports.null_date_audit(m.silver_invoices(spark, data_dir))
 
 
 def as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.as_of_date(silver_invoices(spark, data_dir))
+    return reports.as_of_date(m.silver_invoices(spark, data_dir))
 
 
 # --- spend and reconciliation ----------------------------------------------
 
 def monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconcile.monthly_spend(silver_invoices(spark, data_dir))
+    return reconcile.monthly_spend(m.silver_invoices(spark, data_dir))
 
 
 def ap_gl_reconciliation_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconcile.ap_gl_reconciliation_full(silver_invoices(spark, data_dir), silver_gl_totals(spark, data_dir))
+    return reconcile.ap_gl_reconciliation_full(m.silver_invoices(spark, data_dir), m.silver_gl_totals(spark, data_dir))
 
 
 def gl_variance_alerts(spark: SparkSession, data_dir: str, p: float = 0.05) -> DataFrame:
-    return reconcile.gl_variance_alerts(gold_ap_gl_variance(spark, data_dir), p)
+    return reconcile.gl_variance_alerts(m.gold_ap_gl_variance(spark, data_dir), p)
 
 
 def spend_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,33 +158,33 @@ def currency_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.spend_by_category_month(silver_invoices(spark, data_dir))
+    return reports.spend_by_category_month(m.silver_invoices(spark, data_dir))
 
 
 def spend_rollup_category_cost_center(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.spend_rollup_category_cost_center(silver_invoices(spark, data_dir))
+    return reports.spend_rollup_category_cost_center(m.silver_invoices(spark, data_dir))
 
 
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.spend_cube(silver_invoices(spark, data_dir))
+    return reports.spend_cube(m.silver_invoices(spark, data_dir))
 
 
 def top_suppliers_per_month(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return reports.top_suppliers_per_month(silver_invoices(spark, data_dir), k)
+    return reports.top_suppliers_per_month(m.silver_invoices(spark, data_dir), k)
 
 
 def supplier_spend_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.supplier_spend_pareto(silver_invoices(spark, data_dir))
+    return reports.supplier_spend_pareto(m.silver_invoices(spark, data_dir))
 
 
 # --- payables ---------------------------------------------------------------
 
 def supplier_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.supplier_spend_summary(silver_invoices(spark, data_dir))
+    return reports.supplier_spend_summary(m.silver_invoices(spark, data_dir))
 
 
 def ap_aging_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.ap_aging_buckets(silver_invoices(spark, data_dir))
+    return reports.ap_aging_buckets(m.silver_invoices(spark, data_dir))
 
 
 # Default point in time for the open-payables snapshot: the end of 2024.
@@ -154,77 +192,77 @@ DEFAULT_AGING_DATE = dt.date(2024, 12, 31)
 
 
 def aging_as_of_date(spark: SparkSession, data_dir: str, on: dt.date = DEFAULT_AGING_DATE) -> DataFrame:
-    return reports.aging_as_of_date(silver_invoices(spark, data_dir), on)
+    return reports.aging_as_of_date(m.silver_invoices(spark, data_dir), on)
 
 
 def on_time_rate_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.on_time_rate_by_supplier(silver_invoices(spark, data_dir))
+    return reports.on_time_rate_by_supplier(m.silver_invoices(spark, data_dir))
 
 
 def days_to_pay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.days_to_pay_by_month(silver_invoices(spark, data_dir))
+    return reports.days_to_pay_by_month(m.silver_invoices(spark, data_dir))
 
 
 def payment_terms_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.payment_terms_profile(silver_invoices(spark, data_dir))
+    return reports.payment_terms_profile(m.silver_invoices(spark, data_dir))
 
 
 def upcoming_payments_by_due_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.upcoming_payments_by_due_month(silver_invoices(spark, data_dir))
+    return reports.upcoming_payments_by_due_month(m.silver_invoices(spark, data_dir))
 
 
 def cash_out_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cash_out_by_week(silver_invoices(spark, data_dir))
+    return reports.cash_out_by_week(m.silver_invoices(spark, data_dir))
 
 
 def paid_before_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.paid_before_invoice(silver_invoices(spark, data_dir))
+    return reports.paid_before_invoice(m.silver_invoices(spark, data_dir))
 
 
 def credit_notes_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.credit_notes_by_supplier(silver_invoices(spark, data_dir))
+    return reports.credit_notes_by_supplier(m.silver_invoices(spark, data_dir))
 
 
 def duplicate_invoice_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.duplicate_invoice_candidates(silver_invoices(spark, data_dir))
+    return reports.duplicate_invoice_candidates(m.silver_invoices(spark, data_dir))
 
 
 def supplier_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.supplier_activity_span(silver_invoices(spark, data_dir))
+    return reports.supplier_activity_span(m.silver_invoices(spark, data_dir))
 
 
 def po_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.po_price_variance(silver_invoices(spark, data_dir))
+    return reports.po_price_variance(m.silver_invoices(spark, data_dir))
 
 
 def po_billing_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.po_billing_check(silver_invoices(spark, data_dir))
+    return reports.po_billing_check(m.silver_invoices(spark, data_dir))
 
 
 # --- lineage, versions and the supplier master ------------------------------
 
 def invoice_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage.invoice_file_lineage(silver_invoices(spark, data_dir), manifest(spark, data_dir))
+    return lineage.invoice_file_lineage(m.silver_invoices(spark, data_dir), manifest(spark, data_dir))
 
 
 def latest_invoice_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage.latest_invoice_version(silver_invoices(spark, data_dir), manifest(spark, data_dir))
+    return lineage.latest_invoice_version(m.silver_invoices(spark, data_dir), manifest(spark, data_dir))
 
 
 def supplier_current_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage.supplier_current_names(silver_suppliers(spark, data_dir), manifest(spark, data_dir))
+    return lineage.supplier_current_names(m.silver_suppliers(spark, data_dir), manifest(spark, data_dir))
 
 
 def supplier_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage.supplier_name_history(silver_suppliers(spark, data_dir), manifest(spark, data_dir))
+    return lineage.supplier_name_history(m.silver_suppliers(spark, data_dir), manifest(spark, data_dir))
 
 
 def orphan_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage.orphan_invoices(silver_invoices(spark, data_dir), silver_suppliers(spark, data_dir))
+    return lineage.orphan_invoices(m.silver_invoices(spark, data_dir), m.silver_suppliers(spark, data_dir))
 
 
 def suppliers_without_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage.suppliers_without_invoices(silver_suppliers(spark, data_dir), silver_invoices(spark, data_dir),
+    return lineage.suppliers_without_invoices(m.silver_suppliers(spark, data_dir), m.silver_invoices(spark, data_dir),
                                               supplier_current_names(spark, data_dir))
 
 
@@ -235,7 +273,7 @@ def export_supplier_name_mismatch(spark: SparkSession, data_dir: str) -> DataFra
 
 def supplier_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return lineage.supplier_entity_resolution(silver_suppliers(spark, data_dir))
+    return lineage.supplier_entity_resolution(m.silver_suppliers(spark, data_dir))
 
 
 # --- feed quality -----------------------------------------------------------
@@ -266,17 +304,17 @@ def duplicate_gl_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.late_arrival_profile(silver_invoices(spark, data_dir), manifest(spark, data_dir))
+    return quality.late_arrival_profile(m.silver_invoices(spark, data_dir), manifest(spark, data_dir))
 
 
 # --- audit analytics --------------------------------------------------------
 
 def benford_first_digit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.benford_first_digit(silver_invoices(spark, data_dir))
+    return reports.benford_first_digit(m.silver_invoices(spark, data_dir))
 
 
 def amount_outliers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.amount_outliers_by_category(silver_invoices(spark, data_dir))
+    return reports.amount_outliers_by_category(m.silver_invoices(spark, data_dir))
 
 
 # Approval limit used by the split-billing check when none is given.
@@ -284,19 +322,19 @@ DEFAULT_APPROVAL_LIMIT = 1000.0
 
 
 def split_invoice_candidates(spark: SparkSession, data_dir: str, limit: float = DEFAULT_APPROVAL_LIMIT) -> DataFrame:
-    return reports.split_invoice_candidates(silver_invoices(spark, data_dir), limit)
+    return reports.split_invoice_candidates(m.silver_invoices(spark, data_dir), limit)
 
 
 def audit_sample_by_supplier(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 7) -> DataFrame:
-    return sketches.audit_sample_by_supplier(silver_invoices(spark, data_dir), k, seed)
+    return sketches.audit_sample_by_supplier(m.silver_invoices(spark, data_dir), k, seed)
 
 
 def approx_distinct_suppliers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_distinct_suppliers_by_month(silver_invoices(spark, data_dir))
+    return sketches.approx_distinct_suppliers_by_month(m.silver_invoices(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_amount_quantiles(silver_invoices(spark, data_dir))
+    return sketches.approx_amount_quantiles(m.silver_invoices(spark, data_dir))
 
 
 def approx_heavy_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,19 +344,19 @@ def approx_heavy_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- learned estimates ------------------------------------------------------
 
 def late_payment_classifier(spark: SparkSession, data_dir: str, cutoff=models.DEFAULT_CUTOFF) -> DataFrame:
-    return models.late_payment_classifier(silver_invoices(spark, data_dir), cutoff)
+    return models.late_payment_classifier(m.silver_invoices(spark, data_dir), cutoff)
 
 
 def days_to_pay_regression(spark: SparkSession, data_dir: str, cutoff=models.DEFAULT_CUTOFF) -> DataFrame:
-    return models.days_to_pay_regression(silver_invoices(spark, data_dir), cutoff)
+    return models.days_to_pay_regression(m.silver_invoices(spark, data_dir), cutoff)
 
 
 def category_inference(spark: SparkSession, data_dir: str, cutoff=models.DEFAULT_CUTOFF) -> DataFrame:
-    return models.category_inference(silver_invoices(spark, data_dir), cutoff)
+    return models.category_inference(m.silver_invoices(spark, data_dir), cutoff)
 
 
 def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.invoice_anomaly_scores(silver_invoices(spark, data_dir))
+    return models.invoice_anomaly_scores(m.silver_invoices(spark, data_dir))
 
 
 def spend_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:

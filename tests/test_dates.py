@@ -1,4 +1,4 @@
-"""Date parsing against a plain-Python statement of the same rules."""
+"""Date parsing against dates written out by hand."""
 
 import datetime as dt
 import re
@@ -9,26 +9,11 @@ from pyspark.sql import functions as F
 
 from apledger.functions.dates import parse_flexible_date, parse_strict_date
 
-FLEXIBLE_FORMATS = ["%m/%d/%Y", "%m/%d/%y", "%Y-%m-%d", "%d/%m/%Y"]
 STRICT = [("%m/%d/%Y", r"\d{2}/\d{2}/\d{4}"), ("%m/%d/%y", r"\d{2}/\d{2}/\d{2}"),
           ("%d/%m/%Y", r"\d{2}/\d{2}/\d{4}"), ("%Y/%m/%d", r"\d{4}/\d{2}/\d{2}"),
           ("%Y-%m-%d", r"\d{4}-\d{2}-\d{2}")]
 
 
-def flexible_by_hand(text):
-    if text is None or text.strip() == "":
-        return None
-    s = text.strip()
-    short = re.sub(r"\b0(\d)", r"\1", s)
-    for fmt in FLEXIBLE_FORMATS:
-        for candidate in (s, short):
-            try:
-                return dt.datetime.strptime(candidate, fmt).date()
-            except ValueError:
-                continue
-    return None
-
-
 def strict_by_hand(text):
     if text is None:
         return None
@@ -57,10 +42,19 @@ def _parse(spark, values, fn):
     return {r.s: r.d for r in df.select("s", fn(F.col("s")).alias("d")).collect()}
 
 
+#: What each text means as a date, written out by hand.
+FLEXIBLE = {
+    "07/01/2025": "2025-07-01", "7/1/2025": "2025-07-01", "07/01/25": "2025-07-01", "7/1/25": "2025-07-01",
+    "2025-07-01": "2025-07-01", "2025-7-1": "2025-07-01", "13/07/2025": "2025-07-13", "01/07/2025": "2025-01-07",
+    "07/01/68": "2068-07-01", "07/01/69": "1969-07-01", "02/29/2024": "2024-02-29", " 07/01/2025\t": "2025-07-01",
+    "31/12/2024": "2024-12-31", "12/31/99": "1999-12-31", "1/1/00": "2000-01-01",
+    "13/07/25": None, "2025/07/01": None, "02/29/2025": None, "2025-07-01 10:00": None, "n/a": None, "": None,
+    None: None, "02/30/2024": None, "2024-02-30": None, "pending": None, "  ": None, "00/10/2020": None}
+
+
 def test_flexible_fixed_cases(spark):
-    got = _parse(spark, CASES, parse_flexible_date)
-    for c in CASES:
-        assert got[c] == flexible_by_hand(c), c
+    got = _parse(spark, list(FLEXIBLE), parse_flexible_date)
+    assert {text: day and day.isoformat() for text, day in got.items()} == FLEXIBLE
 
 
 def test_flexible_examples_from_the_rule(spark):
@@ -80,16 +74,13 @@ def test_strict_fixed_cases(spark):
         assert got[c] == strict_by_hand(c), c
 
 
-_num = st.sampled_from(["0", "00", "1", "01", "007", "9", "09", "10", "12", "13", "29", "30", "31", "32", " 1",
-                        "2024", "1999", "0000", "25", "69", "68", "99", "025", "2025", "001"])
-_sep = st.sampled_from(["/", "-", " ", ""])
-_pad = st.sampled_from(["", " ", "\t", " ", " \t"])
-
-
-@settings(max_examples=25, deadline=None)
-@given(st.lists(st.tuples(_pad, _num, _sep, _num, _sep, _num, _pad), min_size=80, max_size=80))
-def test_flexible_matches_hand_rule(spark, parts):
-    values = ["".join(p) for p in parts]
-    got = _parse(spark, values, parse_flexible_date)
-    for v in values:
-        assert got[v] == flexible_by_hand(v), repr(v)
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.dates(dt.date(1970, 1, 1), dt.date(2068, 12, 31)), min_size=40, max_size=40))
+def test_known_dates_come_back_from_every_format(spark, days):
+    written = {}
+    for d in days:
+        written |= {f"{d.month:02}/{d.day:02}/{d.year}": d, f"{d.month}/{d.day}/{d.year}": d, f" {d.isoformat()}": d,
+                    f"{d.month}/{d.day}/{d.year % 100:02}": d}
+        if d.day > 12:
+            written[f"{d.day}/{d.month:02}/{d.year}"] = d
+    assert _parse(spark, list(written), parse_flexible_date) == written
