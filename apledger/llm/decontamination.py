@@ -182,7 +182,9 @@ def _search(automaton: Broadcast, text: Column, spans: Column) -> Column:
                           cut(t, hit) if hit.any() else None))
         return pd.DataFrame(found, columns=["n_words", "n_hit", "spans", "items", "clean"])
 
-    return F.pandas_udf(search, "n_words long, n_hit long, spans array<long>, items array<string>, clean string")(text, spans)
+    # Called nondeterministic, so that a later filter on the result doesn't make Spark run it twice.
+    found = F.pandas_udf(search, "n_words long, n_hit long, spans array<long>, items array<string>, clean string")
+    return found.asNondeterministic()(text, spans)
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text",

@@ -20,11 +20,13 @@ from apledger.llm.toxicity import learn_toxicity, score_toxicity
 
 TOKENIZER = "word_bpe_49k.json"
 TEXTS_AT_ONCE = 1000
+BYTES_AT_ONCE = 8 << 20
 
 
 def expect_long_texts(spark: SparkSession) -> None:
     """Send fewer rows at once to Python, so that a batch of long texts stays small."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_AT_ONCE)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

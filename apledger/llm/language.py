@@ -133,7 +133,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_col: str
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
 
-    found = F.pandas_udf(predict, "lang string, score double")(F.col(text_col))
+    # Called nondeterministic, so that a later filter on the result doesn't make Spark run it twice.
+    found = F.pandas_udf(predict, "lang string, score double").asNondeterministic()(F.col(text_col))
     return (documents.withColumn("_language", found)
             .withColumns({"lang_pred": F.col("_language.lang"), "lang_score": F.col("_language.score")})
             .drop("_language"))

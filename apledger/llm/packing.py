@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -58,9 +58,15 @@ class ChunkEncoder(dict):
         return b"".join(map(self.__getitem__, chunks))
 
 
-@lru_cache(maxsize=2)
-def _encoder(vocabulary: str) -> ChunkEncoder:
-    return ChunkEncoder(Tokenizer.from_str(vocabulary))
+@dataclass
+class Vocabulary:
+    """A tokenizer's file, broadcast to the workers; a worker drops the encoder and its memory with the broadcast."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> ChunkEncoder:
+        return ChunkEncoder(Tokenizer.from_str(self.definition))
 
 
 def fill_sequences(tokens: np.ndarray, loss: np.ndarray, limits: Limits, last: bool) -> Iterator[list[tuple[int, int, int]]]:
@@ -138,13 +144,13 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, limits: Limits = L
     columns are ignored.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        vocabulary = documents.sparkSession.sparkContext.broadcast(file.read())
+        vocabulary = documents.sparkSession.sparkContext.broadcast(Vocabulary(file.read()))
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                         ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(vocabulary.value).encode
+        encode = vocabulary.value.encoder.encode
 
         def examples():
             for batch in batches:

@@ -379,5 +379,6 @@ def without_repeats(found: DataFrame, reading: Reading) -> DataFrame:
             rows.append((len(units), int((end - start).sum()), len(start), kept))
         return pd.DataFrame(rows, columns=["size", "removed", "runs", "kept"])
 
-    result = F.pandas_udf(cut, "size long, removed long, runs long, kept binary")
+    # Called nondeterministic, so that a later filter on the result doesn't make Spark run it twice.
+    result = F.pandas_udf(cut, "size long, removed long, runs long, kept binary").asNondeterministic()
     return found.withColumn("cut", result("text", F.col("spans.start"), F.col("spans.end"))).select("doc_id", "text", "cut.*")

@@ -44,9 +44,12 @@ def near_duplicate_removal(spark: SparkSession, documents: DataFrame, data_dir:
 
 
 def repeated_string_removal(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Cut strings that also start earlier in the corpus, with the rest of any character that they split."""
-    decoded = F.pandas_udf(lambda kept: kept.str.decode("utf-8", errors="ignore"), "string")
-    found = remove_repeated_strings(documents).where("removed > 0").select("doc_id", decoded("kept").alias("kept")).distinct()
+    """Cut strings that also start earlier in the corpus, with the rest of any character that they split.
+
+    Such rests, like any bytes that were undecodable before, show as U+FFFD, which goes from the texts that are cut.
+    """
+    decoded = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    found = remove_repeated_strings(documents).where("removed > 0").select("doc_id", decoded.alias("kept")).distinct()
     joined = documents.join(found, "doc_id", "left").withColumn("left_over", F.coalesce("kept", "text"))
     return _with_text(joined, "left_over").select(documents.columns)
 
