@@ -283,8 +283,10 @@ def feed_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_invoice_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, bad = quality.split_quarantine(m.staged_invoices(spark, data_dir))
-    return bad
+    """Unusable invoice rows with their reasons; rebuilds their table and that of the valid rows."""
+    valid, bad = quality.split_quarantine(m.staged_invoices(spark, data_dir))
+    _rebuilt(spark, valid, "bronze", "ap_invoices_valid")
+    return _rebuilt(spark, bad, "bronze", "ap_invoices_quarantine")
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

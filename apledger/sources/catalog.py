@@ -8,7 +8,8 @@ checkpoints happens together and other environments are never touched.
 Tables are registered in the session catalog as ``<env>_<layer>.<table>``.
 A table write goes to a new version folder; only when it has succeeded is the
 catalog entry pointed at it, so a failed write leaves the previous version
-readable.  A new session re-registers the newest complete version.
+readable.  Where two roots hold an environment of the same name, the catalog
+entry is the one written last, while ``read`` always stays below its own root.
 """
 
 from __future__ import annotations
@@ -91,18 +92,21 @@ class Environment:
         return None
 
     def read(self, layer: str, name: str) -> DataFrame:
-        qualified = self.qualified(layer, name)
-        if not self.spark.catalog.tableExists(qualified):
-            version = self.latest_version(layer, name)
-            if version is None:
-                raise LookupError(f"no table {qualified}")
-            self._register(layer, name, version)
-        return self.spark.table(qualified)
+        """The newest complete version under this environment's root, whatever the catalog entry points at."""
+        version = self.latest_version(layer, name)
+        if version is None:
+            raise LookupError(f"no table {self.qualified(layer, name)} under {self.home}")
+        return self.spark.read.parquet(version)
 
     def drop_tables(self) -> None:
-        """Remove this environment's catalog entries (their files stay with their generation)."""
+        """Remove the catalog entries that point below this root (their files stay with their generation)."""
         for layer in LAYERS:
             db = f"{self.env}_{layer}"
             if self.spark.catalog.databaseExists(db):
                 for t in self.spark.catalog.listTables(db):
-                    self.spark.sql(f"DROP TABLE IF EXISTS {db}.{t.name}")
+                    if self._is_below_home(f"{db}.{t.name}"):
+                        self.spark.sql(f"DROP TABLE IF EXISTS {db}.{t.name}")
+
+    def _is_below_home(self, qualified: str) -> bool:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'").first()
+        return described is not None and fs.is_below(self.spark, described.data_type, self.home)

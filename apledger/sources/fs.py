@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_below(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` lies inside `folder`, however either is spelled."""
+    full = [fs.makeQualified(p).toUri().getPath() for p, fs in (_path(spark, path), _path(spark, folder))]
+    return full[0].startswith(full[1].rstrip("/") + "/")
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     p, fs = _path(spark, path)
@@ -44,7 +50,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file: to a temporary name first, then renamed into place."""
+    """Write a small text file: to a temporary name first, then renamed over the old one, which never goes missing."""
     p, fs = _path(spark, path)
     tmp, _ = _path(spark, path + ".tmp")
     out = fs.create(tmp, True)
@@ -52,9 +58,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(p), options)
 
 
 def has_success_marker(spark: SparkSession, path: str) -> bool:

@@ -15,9 +15,11 @@ Design
      JSON: keys are read as text and bound by name the same way.
   2. Every file's rows get the file's ``file_id`` from the landing manifest
      (the batch's slice of the manifest is small and is broadcast).
-  3. The stored schema of the feed is extended by new columns (their type is
-     inferred once, then kept), and rows are typed by the hint rule with
-     ``_rescued_data`` for values that do not fit.
+  3. The stored schema of the feed is extended by new columns, and hinted
+     columns are typed by the hint rule with ``_rescued_data`` for values
+     that do not fit.  Other columns are staged as text; the stored schema
+     keeps the narrowest type that fits all their values so far, and
+     ``staged_table`` applies it, so a type can widen without losing values.
   4. The rows are written to ``<staged>/batch=<id>``, overwriting that folder,
      so a batch replayed after a crash replaces its own partial output.
 * ``trigger(availableNow=True)`` takes the backlog in bounded batches and
@@ -36,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from apledger.feeds import FeedSpec
-from apledger.functions.hints import RESCUED, apply_hints, narrowest_type
+from apledger.functions.hints import RESCUED, apply_hints, narrowest_type, typed_value
 from apledger.sources import fs
 
 BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -45,6 +47,7 @@ BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\u0000",
                "mode": "PERMISSIVE", "multiLine": "false"}
 SCHEMA_FILE = "_schema.json"
+WIDENING = (None, "int", "bigint", "double", "string")
 
 
 @dataclass
@@ -64,33 +67,40 @@ class SchemaStore:
     """The feed's resolved columns and types, kept next to the stream checkpoint.
 
     Hinted columns come first in feed order; columns a feed adds later are
-    appended with the type inferred from the first batch that has values for
-    them, and never change type afterwards (values that do not fit it are
-    rescued).
+    appended without a type.  They get one from the first batch that has
+    values for them, and a wider one when a later batch needs it.
     """
 
     def __init__(self, spark: SparkSession, spec: FeedSpec, checkpoint_dir: str):
         self.spark, self.spec = spark, spec
         self.path = f"{checkpoint_dir}/{SCHEMA_FILE}"
 
-    def load(self) -> list[tuple[str, str]]:
+    def load(self) -> list[tuple[str, str | None]]:
         text = fs.read_text(self.spark, self.path)
         if text:
             return [tuple(x) for x in json.loads(text)]
         return [(c, self.spec.hints[c]) for c in self.spec.columns]
 
-    def extend(self, rows: DataFrame, found: list[str]) -> list[tuple[str, str]]:
+    def extend(self, found: list[str]) -> list[str]:
+        """Names of all columns, after adding those that are new."""
         current = self.load()
         known = {c for c, _ in current}
         new = [c for c in found if c not in known and c not in ("file_id", RESCUED)]
-        if new:
-            # A new column whose values are all empty stays undecided (left out
-            # of this batch, where it is all NULL) until a batch gives it values.
-            types = narrowest_type(rows, new)
-            current = current + [(c, types[c]) for c in new if types[c] is not None]
         if new or not fs.exists(self.spark, self.path):
+            current = current + [(c, None) for c in new]
             fs.write_text(self.spark, self.path, json.dumps(current))
-        return current
+        return [c for c, _ in current]
+
+    def widen(self, staged_dir: str) -> None:
+        """Let the types of unhinted columns also fit the values of a staged batch."""
+        current = self.load()
+        open_ = [c for c, t in current if c not in self.spec.hints and t != "string"]
+        if not open_:
+            return
+        found = narrowest_type(self.spark.read.parquet(staged_dir), open_)
+        wider = [(c, max(t, found[c], key=WIDENING.index) if c in found else t) for c, t in current]
+        if wider != current:
+            fs.write_text(self.spark, self.path, json.dumps(wider))
 
 
 def _header_names(line: str | None) -> list[str]:
@@ -194,14 +204,13 @@ class FeedStager:
         if raw is None:
             return None
         found = [c for c in raw.columns if c != "_path" and not c.startswith("_corrupt")]
-        resolved = self.schema.extend(raw, found)
         cols = []
-        for name, type_name in resolved:
+        for name in self.schema.extend(found):
             cols.append(F.col(name).cast("string").alias(name) if name in raw.columns
                         else F.lit(None).cast("string").alias(name))
         ids = F.broadcast(self._file_ids(paths))  # one row per file of this batch
         text = raw.join(ids, "_path", "left").select(*cols, "file_id")
-        return apply_hints(text, dict(resolved), keep=["file_id"])
+        return apply_hints(text, self.spec.hints, keep=["file_id"])
 
     # -- the stream ----------------------------------------------------------
     def _source(self) -> DataFrame:
@@ -220,7 +229,9 @@ class FeedStager:
         rows = self.typed_batch(paths)
         if rows is None:
             return
-        rows.write.mode("overwrite").parquet(f"{self.layout.staged_dir}/batch={batch_id}")
+        target = f"{self.layout.staged_dir}/batch={batch_id}"
+        rows.write.mode("overwrite").parquet(target)
+        self.schema.widen(target)
         self.batches.append(batch_id)
 
     def start(self, handler: Callable[[DataFrame, int], None] | None = None,
@@ -234,10 +245,11 @@ class FeedStager:
         return writer.start()
 
     def staged_table(self) -> DataFrame:
-        """The staged rows so far, columns in the stored schema order."""
+        """The staged rows so far, columns in the stored order and types; one without any value yet is left out."""
         df = staged_scan(self.spark, self.layout.staged_dir)
-        order = [c for c, _ in self.schema.load() if c in df.columns]
-        return df.select(*order, RESCUED, "file_id")
+        typed = [F.col(c) if c in self.spec.hints else typed_value(F.col(c), t).alias(c)
+                 for c, t in self.schema.load() if t and c in df.columns]
+        return df.select(*typed, RESCUED, "file_id")
 
     def run(self, handler: Callable[[DataFrame, int], None] | None = None) -> list[int]:
         """Take the available backlog exactly once, then stop; raise if the stream failed."""
@@ -252,6 +264,7 @@ def staged_scan(spark: SparkSession, staged_dir: str) -> DataFrame:
     """Everything staged so far, across runs and schema versions, as one table.
 
     Older batches lack columns added later; ``mergeSchema`` reads them as NULL.
+    Columns without a hint are text.
     The batch marker is not an output column.
     """
     df = spark.read.option("mergeSchema", "true").parquet(staged_dir)

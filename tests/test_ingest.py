@@ -127,3 +127,33 @@ def test_environment_tables_replace_safely(spark, scratch):
     other = Environment(spark, os.path.join(scratch, "wh"), "prod")
     with pytest.raises(LookupError):
         other.read("silver", "t")
+
+
+def test_unhinted_column_widens_over_batches(spark, scratch):
+    paths = [write(scratch, f"landing/suppliers/w{i}.csv", f'SupplierID,Supplier,Rate,Code\n"{i}","A",{rate},{code}\n', 1000 * i)
+             for i, rate, code in ((1, "3", "007"), (2, "3.5", "8"), (3, "", "x9"))]
+    files = []
+    for i, path in enumerate(paths, 1):
+        files.append((i, path))
+        s = stager(spark, scratch, SUPPLIERS, manifest(spark, files))
+        s.stage_batch(spark.createDataFrame([("file:" + os.path.join(scratch, path),)], "path string"), i)
+        if i == 1:
+            assert dict(s.staged_table().dtypes)["Rate"] == "int"
+    table = s.staged_table()
+    assert dict(table.dtypes)["Rate"] == "double"
+    assert [tuple(r) for r in table.orderBy("file_id").select("Rate", "Code", "_rescued_data").collect()] == [
+        (3.0, "007", None), (3.5, "8", None), (None, "x9", None)]
+
+
+def test_environments_of_two_roots_stay_apart(spark, scratch):
+    one, two = (Environment(spark, os.path.join(scratch, root), "test") for root in ("one", "two"))
+    one.write(spark.range(3), "silver", "apart")
+    with pytest.raises(LookupError):
+        two.read("silver", "apart")
+    two.drop_tables()
+    assert spark.catalog.tableExists("test_silver.apart")
+    two.write(spark.range(4).selectExpr("id", "id AS more"), "silver", "apart")
+    assert (one.read("silver", "apart").count(), two.read("silver", "apart").count()) == (3, 4)
+    one.new_generation()
+    with pytest.raises(LookupError):
+        one.read("silver", "apart")
