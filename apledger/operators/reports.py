@@ -217,19 +217,28 @@ def top_suppliers_per_month(silver: DataFrame, k: int = 5) -> DataFrame:
 
 
 def supplier_spend_pareto(silver: DataFrame) -> DataFrame:
-    """ABC classes by cumulative share of spend (A below 80% before the supplier, B below 95%)."""
+    """ABC classes by cumulative share of spend (A below 80% before the supplier, B below 95%).
+
+    Suppliers are dealt out by ranges of spend and summed range by range; a
+    range starts from the sums of those before it.  The ranges are written by
+    checkpoint(), as they could differ if they were computed again.
+    """
     spend = (silver.where(F.col("supplier_id").isNotNull()).groupBy("supplier_id")
              .agg(sum_cents(F.col("invoice_amount")).alias("spend")).where(F.col("spend") > 0))
-    # One row per supplier: the ordered running sum needs a global order over that small table.
-    order = Window.orderBy(F.col("spend").desc(), F.col("supplier_id").asc())
-    running = Window.orderBy(F.col("spend").desc(), F.col("supplier_id").asc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy()
-    ranked = spend.select(
-        "supplier_id", "spend",
-        (F.col("spend") / F.sum("spend").over(total)).alias("share"),
-        (F.sum("spend").over(running) / F.sum("spend").over(total)).alias("cum_share"),
-        F.row_number().over(order).cast("bigint").alias("position"))
+    order = [F.col("spend").desc(), F.col("supplier_id").asc()]
+    ranged = spend.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    # One row per range, so these windows are small.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("_range").agg(F.sum("spend").alias("_sum"), F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_sum").over(before), F.lit(0.0)).alias("_spent"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_ahead"),
+        F.sum("_sum").over(Window.partitionBy()).alias("_total"))
+    within = Window.partitionBy("_range").orderBy(*order)
+    running = F.sum("spend").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = ranged.join(F.broadcast(ranges), "_range").select(
+        "supplier_id", "spend", (F.col("spend") / F.col("_total")).alias("share"),
+        ((F.col("_spent") + running) / F.col("_total")).alias("cum_share"),
+        (F.col("_ahead") + F.row_number().over(within)).cast("bigint").alias("position"))
     prior = F.col("cum_share") - F.col("share")
     return ranked.withColumn("class", F.when(prior < 0.8, "A").when(prior < 0.95, "B").otherwise("C"))
 
@@ -308,10 +317,10 @@ def amount_outliers_by_category(silver: DataFrame, threshold: float = 3.5) -> Da
     rows = silver.where(F.col("category").isNotNull() & F.col("invoice_amount").isNotNull()).select(
         "invoice_id", "file_id", "category", "invoice_amount")
     med = _exact_median(rows, "category", "invoice_amount")
-    with_med = rows.join(F.broadcast(med), "category")
+    with_med = rows.join(med, "category")
     dev = with_med.select("category", F.abs(F.col("invoice_amount") - F.col("median")).alias("_dev"))
     mad = _exact_median(dev, "category", "_dev").withColumnRenamed("median", "mad")
-    scored = with_med.join(F.broadcast(mad), "category").withColumn(
+    scored = with_med.join(mad, "category").withColumn(
         "z", F.when(F.col("mad") != 0, (F.col("invoice_amount") - F.col("median")) / (F.lit(1.4826) * F.col("mad"))))
     out = scored.where(F.when(F.col("mad") != 0, F.abs(F.col("z")) > threshold)
                        .otherwise(F.col("invoice_amount") != F.col("median")))

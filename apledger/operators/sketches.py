@@ -46,8 +46,9 @@ def approx_heavy_suppliers(staged: DataFrame, support: float = 0.01) -> DataFram
     """
     rows = staged.where(F.col("SupplierID").isNotNull())
     counts = rows.groupBy(F.col("SupplierID").alias("supplier_id")).agg(F.count(F.lit(1)).alias("_n"))
-    share = F.col("_n") / F.sum("_n").over(Window.partitionBy())
-    return counts.select("supplier_id", share.alias("est_share")).where(F.col("est_share") >= support)
+    total = rows.agg(F.count(F.lit(1)).alias("_total"))
+    return (counts.crossJoin(F.broadcast(total))
+            .select("supplier_id", (F.col("_n") / F.col("_total")).alias("est_share")).where(F.col("est_share") >= support))
 
 
 def audit_sample_by_supplier(silver: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
