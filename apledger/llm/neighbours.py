@@ -38,8 +38,8 @@ def best(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np.n
         own = query_ids[part]
         score = (queries[part] @ data.T).astype(np.int64)
         usable = own[:, None] != ids[None, :]
-        rank = np.where(usable, score * len(ids) - np.arange(len(ids)), np.iinfo(np.int64).min)
-        top = np.argpartition(-rank, min(k, len(ids)) - 1, axis=1)[:, :k] if k < len(ids) else np.tile(np.arange(len(ids)), (len(own), 1))
+        place = np.where(usable, np.arange(len(ids)) - score * len(ids), np.iinfo(np.int64).max)
+        top = np.argpartition(place, min(k, len(ids)) - 1, axis=1)[:, :k] if k < len(ids) else np.tile(np.arange(len(ids)), (len(own), 1))
         row = np.repeat(np.arange(len(own)), top.shape[1])
         col = top.ravel()
         good = usable[row, col]

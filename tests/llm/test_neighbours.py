@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from apledger.llm.neighbours import nearest_by_product
@@ -23,6 +24,21 @@ def test_matches_brute_force_with_ties_and_hot_vectors(spark, pivots, block):
     assert found == expected
 
 
+@pytest.mark.parametrize("pivots", [1, 3])
+def test_all_k_best_may_stand_in_the_block_of_the_query(spark, pivots):
+    rng = np.random.default_rng(pivots)
+    centers = np.array([[900, 0, 0, 0], [0, 700, 0, 0], [0, 0, 500, 0]])
+    vectors = np.repeat(centers, 300, axis=0) + rng.integers(-40, 41, (900, 4))
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, vector array<long>")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in nearest_by_product(frame, frame, 5, pivots).collect()}
+    product = vectors @ vectors.T
+    expected = {}
+    for q, scores in enumerate(product.tolist()):
+        ranked = sorted((-s, i) for i, s in enumerate(scores) if i != q)[:5]
+        expected |= {(q, n): (i, -s) for n, (s, i) in enumerate(ranked, 1)}
+    assert found == expected
+
+
 def test_few_and_no_candidates(spark):
     frame = spark.createDataFrame([(1, [1, 2]), (2, [3, 4])], "vec_id long, vector array<long>")
     assert [tuple(r) for r in nearest_by_product(frame.where("vec_id = 1"), frame).collect()] == [(1, 1, 2, 11)]
