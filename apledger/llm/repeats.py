@@ -169,7 +169,7 @@ def _list_anchors(batches: Iterator[pa.RecordBatch], reading: Reading) -> Iterat
         spans = merged(doc[later], np.maximum(pos[later] - reading.reach, 0), pos[later] + reading.window)
         yield pa.RecordBatch.from_arrays([
             pa.array(np.concatenate([gram[heads].view(np.int64), mixed(spans[0].view(np.uint64)).view(np.int64)])),
-            pa.array(np.concatenate([context[heads].astype(np.uint32).view(np.int32), np.zeros(len(spans[0]), np.int32)])),
+            pa.array(np.concatenate([context[heads].view(np.int64), np.zeros(len(spans[0]), np.int64)])),
             pa.array(np.concatenate([doc[heads], spans[0]])),
             pa.array(np.concatenate([pos[heads], -1 - spans[1]]).astype(np.int32)),
             pa.array(np.concatenate([ends, spans[2]]).astype(np.int32))], names=["gram", "context", "doc_id", "pos", "last"])
@@ -342,7 +342,7 @@ def repeated_spans(documents: DataFrame, reading: Reading,
     may overlap.
     """
     known = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
-    anchors = known.where("text IS NOT NULL").mapInArrow(lambda b: _list_anchors(b, reading), "gram long, context int, doc_id long, pos int, last int")
+    anchors = known.where("text IS NOT NULL").mapInArrow(lambda b: _list_anchors(b, reading), "gram long, context long, doc_id long, pos int, last int")
     settled = (anchors.repartition("gram").sortWithinPartitions("gram", "context", "doc_id", "pos")
                .mapInArrow(lambda b: _classify(b, reading), "doc_id long, kind byte, a int, b int"))
     flags = settled.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("kind", "a", "b")).alias("flags"))

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from apledger.llm import repeats
@@ -50,8 +51,17 @@ def test_matches_brute_force(spark, words, window, gram, crowd, block):
     assert found == plain(rows, window, words)
 
 
+def test_surroundings_with_half_a_hash_in_common_are_no_repeat(spark):
+    # Made up for this test: one phrase shorter than the window, in surroundings whose hashes share their lower 32 bits.
+    texts = ["awqhcstuyhitkhrgxdnaall rights reservedzcprskajlrwqtqimtlktq", "brfadglviuyqemvtbelsall rights reservedrzbpcbtergvnpyqkdzire"]
+    found = [repeats.anchors_of(np.frombuffer(t.encode(), np.uint8), np.array([60]), repeats.Reading(20, 6, words=False, within=True)) for t in texts]
+    first, second = ({(int(g), int(c) % 2**32) for g, c in zip(gram, context)} for _, _, gram, context in found)
+    assert first & second
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.removed for r in remove_repeated_strings(frame, 20, 6).collect()] == [0, 0]
+
+
 def test_crowded_anchors_are_compared_window_by_window():
-    import numpy as np
     import pyarrow as pa
     reading = repeats.Reading(20, 6, words=False, within=True)
     sizes = {1: 1, 2: 2, 3: reading.crowd + 1, 4: 3}
