@@ -3,12 +3,14 @@
 A disguised word ("1d10t", "i d i o t", "idiiiot") is read as what came out of
 a noisy channel.  Its possible letters form a lattice, and Viterbi search
 under a character language model of the whole corpus picks the likeliest
-word.  Restored words and their beginnings then count as evidence, weighted
+word.  Gaps between letters set apart one by one are part of the lattice, as
+any of them may end a word.  Restored words and their beginnings then count as evidence, weighted
 by how surely labelled texts tie them to toxicity.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -23,7 +25,13 @@ from pyspark.sql import functions as F
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in "@$")
+#: Characters set apart one by one: by any white space, and by single blanks.
+APART = re.compile(r"(?<!\S)\S(?:\s+\S){2,}(?!\S)")
 SPACED = re.compile(r"(?<!\S)\S(?:[ ]\S){2,}(?!\S)")
+#: Longer rows of such characters are read in pieces that overlap by half.
+PIECE = 80
+#: Costs of ending a word at a gap; each may give another reading.
+GAP_COSTS = (0.0, 1.0, 2.0, 3.0)
 REPEATED = re.compile(r"(.)\1\1")
 CLASSES = 28
 SYMBOL_COST, DROP_COST = 1.0, 3.0
@@ -70,12 +78,14 @@ class Restorer:
         smooth = counts + 0.1
         return cls(np.log(smooth / smooth.sum(axis=2, keepdims=True)))
 
-    def restore(self, word: str) -> str:
-        """The likeliest plain word behind a lower-case token."""
+    def restore(self, word: str, gap_cost: float = 0.0) -> str:
+        """The likeliest plain word behind a lower-case token, or words if it has gaps."""
         best = {(0, 0): (0.0, "")}
         for char, run in _runs(word):
             options = []
-            if char.isalpha():
+            if char == " ":
+                options = [("", 0.0), (" ", gap_cost)]
+            elif char.isalpha():
                 options = [(char * n, 0.0) for n in ((1, 2) if run > 2 else (run,))]
             else:
                 options = [(c, SYMBOL_COST * run) for c in LOOKALIKES.get(char, "")]
@@ -88,7 +98,7 @@ class Restorer:
                 for letters, cost in options or [("", 0.0)]:
                     x, y, total = a, b, score - cost
                     for letter in letters:
-                        z = ord(letter) - 96 if "a" <= letter <= "z" else 27
+                        z = ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter == " " else 27
                         total += self.log_share[x, y, z]
                         x, y = y, z
                     if (x, y) not in reached or reached[x, y][0] < total:
@@ -103,6 +113,17 @@ class Restorer:
             return core
         return self.restore(core) if any(c.isalpha() for c in core) else ""
 
+    def readings(self, token: str) -> list[list[str]]:
+        """The words that a token may stand for: all letters as one word first, and with gaps also several words."""
+        letters = token.split(" ")
+        whole = [self.plain("".join(letters))]
+        core = token.strip(EDGES + " ")
+        if " " not in core or not whole[0]:
+            return [whole]
+        # Letters at either end may be words of their own, which letter counts alone often miss.
+        inner = [[self.plain("".join(part))] for part in (letters[1:], letters[:-1], letters[1:-1])]
+        return [whole, *inner, *(self.restore(core, cost).split() for cost in GAP_COSTS)]
+
 
 def _runs(word: str) -> Iterator[tuple[str, int]]:
     at = 0
@@ -115,9 +136,16 @@ def _runs(word: str) -> Iterator[tuple[str, int]]:
 
 
 def tokens_of(text: str | None) -> set[str]:
-    """Distinct tokens of a text; letters set apart one by one also give the word they spell."""
+    """Distinct tokens of a text; characters set apart one by one also give a token with gaps."""
     lower = (text or "").lower()
-    return set(lower.split()) | {s.replace(" ", "") for s in SPACED.findall(lower)}
+    found = set(lower.split())
+    for apart in APART.findall(lower):
+        for row in {apart, *SPACED.findall(apart)}:
+            letters = row.split()
+            found |= {" ".join(letters[at:at + PIECE]) for at in range(0, max(1, len(letters) - PIECE // 2), PIECE // 2)}
+            if len(letters) > PIECE:
+                found.add("".join(letters))
+    return found
 
 
 def evidence_of(word: str) -> list[str]:
@@ -131,23 +159,22 @@ class ToxicityModel:
 
     restorer: Restorer
     weights: dict[str, float]
-    seen: dict[str, tuple[str, float]] = field(default_factory=dict)
+    seen: dict[str, dict[str, float]] = field(default_factory=dict)
 
-    def weigh(self, token: str) -> tuple[str, float]:
+    def weigh(self, token: str) -> dict[str, float]:
+        """Words of a token with a weight, in its most toxic reading."""
         found = self.seen.get(token)
         if found is None:
             if len(self.seen) >= REMEMBERED_TOKENS:
                 self.seen.clear()
-            word = self.restorer.plain(token)
-            found = self.seen[token] = word, max((self.weights.get(e, 0.0) for e in evidence_of(word)), default=0.0)
+            readings = [{w: p for w in words if (p := max((self.weights.get(e, 0.0) for e in evidence_of(w)), default=0.0))}
+                        for words in self.restorer.readings(token)]
+            found = self.seen[token] = min(readings, key=lambda r: math.prod(1.0 - p for p in r.values()))
         return found
 
     def score(self, text: str | None) -> float:
         """Probability that at least one of the text's distinct words is toxic."""
-        clean = 1.0
-        for weight in {word: p for word, p in map(self.weigh, tokens_of(text)) if p}.values():
-            clean *= 1.0 - weight
-        return 1.0 - clean
+        return 1.0 - math.prod(1.0 - p for p in {w: p for t in tokens_of(text) for w, p in self.weigh(t).items()}.values())
 
 
 def learn_toxicity(documents: DataFrame, labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
@@ -163,7 +190,7 @@ def learn_toxicity(documents: DataFrame, labelled: DataFrame, text_col: str = "t
     shared = documents.sparkSession.sparkContext.broadcast(restorer)
 
     def pieces(texts: pd.Series) -> pd.Series:
-        return pd.Series([list({e for t in tokens_of(text) for e in evidence_of(shared.value.plain(t))}) for text in texts])
+        return pd.Series([list({e for t in tokens_of(text) for w in shared.value.readings(t)[0] for e in evidence_of(w)}) for text in texts])
 
     usable = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where(
         "text IS NOT NULL AND toxic IS NOT NULL")

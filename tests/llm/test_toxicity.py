@@ -28,6 +28,18 @@ def test_odd_rows_and_held_back_words(spark):
     assert score_toxicity(frame.limit(0), learn_toxicity(labelled.limit(0), labelled.limit(0))).count() == 0
 
 
+def test_letters_set_apart_are_read_as_words(spark):
+    # Made-up texts with deliberately disguised words.
+    bad = [(f"{t} {i}", 1) for i in range(20) for t in ("what a moron", "the rude moron shouted")]
+    good = [(f"{t} {i}", 0) for i in range(20) for t in ("what a fine day it is", "an idle minor is in the room", "more at noon")]
+    labelled = spark.createDataFrame(bad + good, "text string, toxic int")
+    model = learn_toxicity(labelled, labelled)
+    for text in ("what a m o r o n", "what a m 0 r 0 n !", "m  o  r  o  n", "m\to\tr\to\tn", "m\no\nr\no\nn", "a t  m o r o n", "i m o r o n", "m o r o n x",
+                 "a " * 100 + "m o r o n"):
+        assert model.score(text) > 0.7, text
+    assert model.score("a t n o o n") == model.score("1 2 3 4") == 0
+
+
 @pytest.mark.parametrize("size", ["sf0.1"])
 def test_held_out_texts(spark, data_root, size):
     labels = spark.read.parquet(f"{data_root}/{size}/labels.parquet").select("doc_id", "toxic")
