@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from apledger.llm.chat import format_conversations, loss_text, read_turns
 from apledger.llm.decontamination import decontaminate
 from apledger.llm.language import identify_languages, learn_languages
+from apledger.llm.minhash import shingle_components
 from apledger.llm.neighbours import nearest_by_product
 from apledger.llm.packing import pack_documents
 from apledger.llm.sharding import shard_rows
@@ -17,6 +18,7 @@ from apledger.llm.simhash import simhash_components
 from apledger.llm.suffix_merge import remove_repeated_strings
 from apledger.llm.suffix_trees import remove_repeated_sequences
 from apledger.llm.toxicity import learn_toxicity, score_toxicity
+from apledger.llm.whitening import whiten
 
 TOKENIZER = "word_bpe_49k.json"
 TEXTS_AT_ONCE = 1000
@@ -72,6 +74,12 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their word pairs; the one with the smallest id of each group is kept."""
+    found = shingle_components(read(spark, data_dir, "documents"), words=2)
+    return found.select("doc_id", F.col("size").alias("n_shingles"), "component_id", F.equal_null("doc_id", "component_id").alias("kept"))
+
+
 def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; one fold in three is held out from learning."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
@@ -109,6 +117,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     return nearest_by_product(vectors.where("vec_id % 50 = 0"), vectors, k)
 
 
+def scaled_vectors(embeddings: DataFrame) -> DataFrame:
+    """The embeddings with `vector`, their entries times 256 rounded down; those with missing or non-finite entries go."""
+    finite = F.forall("x", lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)))
+    return embeddings.withColumn("x", F.col("embedding").cast("array<double>")).where(finite).withColumn(
+        "vector", F.transform("x", lambda v: F.floor(v * 256).cast("long"))).drop("x", "embedding")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along its table's four leading principal components, scaled to variance one."""
+    found = whiten(scaled_vectors(read(spark, data_dir, "embeddings").select("vec_id", "embedding")))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 100-byte strings that also start earlier in the corpus."""
     found = remove_repeated_strings(read(spark, data_dir, "documents"))
