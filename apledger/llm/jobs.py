@@ -11,6 +11,7 @@ from apledger.llm.chat import format_conversations, loss_text, read_turns
 from apledger.llm.decontamination import decontaminate
 from apledger.llm.language import identify_languages, learn_languages
 from apledger.llm.minhash import shingle_components
+from apledger.llm.negatives import hard_negatives
 from apledger.llm.neighbours import nearest_by_product
 from apledger.llm.packing import pack_documents
 from apledger.llm.sharding import shard_rows
@@ -130,6 +131,12 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
 
 
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for one labelled embedding in fifty, among all of them."""
+    rows = scaled_vectors(embeddings.select("vec_id", "label", "embedding"))
+    return hard_negatives(rows, rows.where("vec_id % 50 = 0"))
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 100-byte strings that also start earlier in the corpus."""
     found = remove_repeated_strings(read(spark, data_dir, "documents"))
