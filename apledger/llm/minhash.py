@@ -7,7 +7,9 @@
    star instead of all pairs.  A link must pass a comparison of signatures,
    then one of the full sets.
 3. Members of a band value that are still apart after that are compared
-   across their groups, in blocks, so no link is lost to the stars.
+   across their groups.  Signatures tell which document may be close to which
+   group, and its set is then compared with those of the whole group, so no
+   link is lost to the stars and no pairs are listed.
 4. Confirmed links are joined into components by alternating large-star and
    small-star steps.
 """
@@ -28,7 +30,7 @@ from apledger.llm.repeats import BASE, mixed
 
 SEED = 13
 BLOCK_SHINGLES = 1 << 16
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 1024
 BROADCAST_ROWS = 1_000_000
 
 
@@ -49,9 +51,9 @@ class Banding:
         return drawn[0] | np.uint32(1), drawn[1]
 
     def least_agreement(self, similarity: float) -> int:
-        """Equal minima that a pair of this similarity has but for six standard deviations."""
+        """Equal minima that a pair of this similarity has with a chance of all but 3e-7."""
         spread = (self.hashes * similarity * (1 - similarity)) ** 0.5
-        return max(0, int(self.hashes * similarity - 6 * spread))
+        return max(0, int(self.hashes * similarity - 5 * spread))
 
 
 def shingle_sets(texts: list[bytes | None], words: int) -> list[np.ndarray]:
@@ -105,21 +107,19 @@ def _marks(batches: Iterator[pa.RecordBatch], words: int, banding: Banding) -> I
             pa.array([m.tobytes() for m in minima.astype(np.uint8)])], names=["doc_id", "size", "content", "bands", "signature"])
 
 
-def _apart(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) of different groups with enough equal minima; rows come sorted by task."""
-    def pairs(rows: pd.DataFrame) -> pa.RecordBatch:
+def _near_groups(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """(node, group): groups with a smaller number that have a member with enough equal minima; rows come sorted by task."""
+    def near(rows: pd.DataFrame) -> pa.RecordBatch:
         node, group = rows["node"].to_numpy(), rows["group"].to_numpy()
         mark = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
-        probes = rows["probe"].to_numpy()
-        held = np.flatnonzero(~probes)
-        a, b = [], []
-        for i in np.flatnonzero(probes):
-            other = held[group[held] != group[i]]
-            near = other[(mark[other] == mark[i]).sum(axis=1) >= least]
-            a.append(np.full(len(near), node[i]))
-            b.append(node[near])
-        a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (a, b))
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+        asking = rows["asking"].to_numpy()
+        held = np.flatnonzero(~asking)
+        found = []
+        for i in np.flatnonzero(asking):
+            other = held[group[held] < group[i]]
+            close = np.unique(group[other[(mark[other] == mark[i]).sum(axis=1) >= least]])
+            found += [(node[i], g) for g in close.tolist()]
+        return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["node", "group"])
 
     waiting: list[pd.DataFrame] = []
     for batch in batches:
@@ -128,12 +128,32 @@ def _apart(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
         for start, end in zip(cuts, cuts[1:]):
             part = rows.iloc[start:end]
             if waiting and len(part) and waiting[0]["task"].iloc[0] != part["task"].iloc[0]:
-                yield pairs(pd.concat(waiting))
+                yield near(pd.concat(waiting))
                 waiting = []
             if len(part):
                 waiting.append(part)
     if waiting:
-        yield pairs(pd.concat(waiting))
+        yield near(pd.concat(waiting))
+
+
+def closest_members(asking: pd.DataFrame, held: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """(a, b): for each set that asks, the most similar of the held ones, if it is similar enough."""
+    found = []
+    if len(asking) and len(held):
+        sizes = held["shingles"].map(len).to_numpy()
+        values = np.concatenate(held["shingles"].to_list())
+        order = np.argsort(values, kind="stable")
+        values, owner = values[order], np.repeat(np.arange(len(held)), sizes)[order]
+        for node, own in zip(asking["node"], asking["shingles"]):
+            start, end = np.searchsorted(values, own), np.searchsorted(values, own, side="right")
+            count = end - start
+            places = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+            common = np.bincount(owner[places], minlength=len(held))
+            union = sizes + len(own) - common
+            best = int((common / union).argmax())
+            if common[best] >= similarity * union[best] - 1e-9:
+                found.append((node, held["node"].iloc[best]))
+    return pd.DataFrame({"a": [a for a, _ in found], "b": [b for _, b in found]}, dtype="int64")
 
 
 def star_components(edges: DataFrame) -> DataFrame:
@@ -162,6 +182,16 @@ def star_components(edges: DataFrame) -> DataFrame:
         edges = now
 
 
+def _meeting(asking: DataFrame, held: DataFrame, key: str, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with `row` and `column`: all nodes of a key meet once, in blocks of about `block_rows` from each table."""
+    blocks = [t.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias(n)) for t, n in ((asking, "rows"), (held, "columns"))]
+    sizes = blocks[0].join(blocks[1], key)
+    spot = lambda n: F.pmod(F.xxhash64("node"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    return (asking.join(sizes, key).withColumn("row", spot("rows")).withColumn("column", every("columns")).drop("rows", "columns"),
+            held.join(sizes, key).withColumn("column", spot("columns")).withColumn("row", every("rows")).select(*asking.columns, "row", "column"))
+
+
 def shingle_components(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                        similarity: float = 0.8, banding: Banding = Banding(), block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(doc_id, size, component_id) for every document.
@@ -184,39 +214,36 @@ def shingle_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
     centres = shared.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("top")).where("centre < top")
     members = shared.join(centres, "band").where("node != centre").select("band", "node", "centre").checkpoint()
     least = banding.least_agreement(similarity)
+    equal = F.pandas_udf(lambda x, y: pd.Series([np.count_nonzero(np.frombuffer(p, np.uint8) == np.frombuffer(q, np.uint8))
+                                                 for p, q in zip(x, y)], dtype="int64"), "long")
+    full = F.pandas_udf(lambda t: pd.Series([x.view(np.int64) for x in shingle_sets(list(t), words)]), "array<long>")
 
-    def agreeing(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(marks.toDF("a", "mark_a"), "a").join(marks.toDF("b", "mark_b"), "b")
-        equal = F.pandas_udf(lambda x, y: pd.Series([np.count_nonzero(np.frombuffer(p, np.uint8) == np.frombuffer(q, np.uint8))
-                                                     for p, q in zip(x, y)], dtype="int64"), "long")
-        return both.where(equal("mark_a", "mark_b") >= least).select("a", "b")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """Pairs whose full sets are similar enough."""
-        pairs = pairs.checkpoint()
-        asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    def sets_of(asked: DataFrame) -> DataFrame:
+        """(node, shingles) of the nodes asked for; few of them are sent to the texts, many are joined by a shuffle."""
+        asked = asked.distinct().toDF("doc_id").checkpoint()
         if asked.count() <= BROADCAST_ROWS:
             asked = F.broadcast(asked)
-        full = F.pandas_udf(lambda t: pd.Series([x.view(np.int64) for x in shingle_sets(list(t), words)]), "array<long>")
-        sets = texts.join(asked, "doc_id").select(F.col("doc_id").alias("node"), full("text").alias("shingles")).checkpoint()
-        both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-        common = F.size(F.array_intersect("set_a", "set_b"))
-        return both.where(common >= similarity * (F.size("set_a") + F.size("set_b") - common) - 1e-9).select("a", "b")
-
-    links = confirmed(agreeing(members.select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct())).checkpoint()
-    groups = star_components(links)
-    placed = members.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("group"))
-    mixed_bands = placed.groupBy("band").agg(F.min("group").alias("main"), F.max("group").alias("top"), F.count("*").alias("n")).where("main < top")
-    mixed_rows = placed.join(mixed_bands, "band").withColumn("probe", F.col("group") != F.col("main")).checkpoint()
-    asking = mixed_rows.groupBy("band").agg(F.ceil(F.count_if("probe") / block_rows).alias("rows"), F.ceil(F.count("*") / block_rows).alias("columns"))
-    spot = lambda n: F.pmod(F.xxhash64("node"), n)
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    cells = mixed_rows.join(asking, "band")
-    probes = cells.where("probe").select("band", "node", "group", "probe", spot("rows").alias("row"), every("columns").alias("column"))
-    held = cells.select("band", "node", "group", F.lit(False).alias("probe"), spot("columns").alias("column"), every("rows").alias("row"))
-    blocks = (probes.unionByName(held).join(marks, "node").select(F.xxhash64("band", "row", "column").alias("task"), "node", "group", "probe", "signature")
-              .repartition("task").sortWithinPartitions("task"))
-    more = confirmed(blocks.mapInArrow(lambda b: _apart(b, least), "a long, b long").distinct())
+        return texts.join(asked, "doc_id").select(F.col("doc_id").alias("node"), full("text").alias("shingles")).where(F.size("shingles") > 0).checkpoint()
+
+    stars = members.select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+    stars = (stars.join(marks.toDF("a", "mark_a"), "a").join(marks.toDF("b", "mark_b"), "b")
+             .where(equal("mark_a", "mark_b") >= least).select("a", "b").checkpoint())
+    sets = sets_of(stars.select(F.explode(F.array("a", "b"))))
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    links = (stars.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+             .where(common >= similarity * (F.size("set_a") + F.size("set_b") - common) - 1e-9).select("a", "b").checkpoint())
+
+    placed = members.join(star_components(links), "node", "left").select("band", "node", F.coalesce("component", "node").alias("group"))
+    apart = placed.groupBy("band").agg(F.min("group").alias("main"), F.max("group").alias("top")).where("main < top")
+    rows = placed.join(apart, "band").select("band", "node", "group", (F.col("group") != F.col("main")).alias("asks")).checkpoint()
+    tasks = _meeting(rows.where("asks").select("band", "node", "group"), rows.select("band", "node", "group"), "band", block_rows)
+    together = tasks[0].withColumn("asking", F.lit(True)).union(tasks[1].withColumn("asking", F.lit(False)))
+    near = (together.join(marks, "node").select(F.xxhash64("band", "row", "column").alias("task"), "node", "group", "asking", "signature")
+            .repartition("task").sortWithinPartitions("task").mapInArrow(lambda b: _near_groups(b, least), "node long, group long").distinct().checkpoint())
+    whole = rows.select("node", "group").distinct().join(near.select("group").distinct(), "group").select("group", "node").checkpoint()
+    sets = sets_of(near.select("node").union(whole.select("node")))
+    asking, held = (side.join(sets.toDF("node", "shingles"), "node").groupBy("group", "row", "column") for side in _meeting(near.select("group", "node"), whole, "group", block_rows))
+    more = asking.cogroup(held).applyInPandas(lambda a, h: closest_members(a, h, similarity), "a long, b long")
     classes = star_components(links.union(more))
     labels = nodes.join(classes, "node", "left").select("content", F.coalesce("component", "node").alias("component_id"))
     joined = marked.join(labels, "content", "left")
