@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 PIVOT_RATIO = (1 + 17**0.5) / 8
 EPSILON = np.finfo(float).eps
 LARGEST_DECIMAL = 10**38
+SUMMING_TASKS = 8
 
 
 def count_above(matrix: np.ndarray, shift: float) -> int:
@@ -101,19 +102,22 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def _sums(vectors: DataFrame, width: int, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Sum over all rows of `part`, which takes a block of vectors and gives an array of fixed shape."""
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum over all rows of `part`, which takes a block of vectors and gives an array of fixed shape and type.
+
+    Tasks add up what they read, and a few tasks add up their sums, so the driver gets few rows however many tasks there are.
+    """
+    def add(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         total = None
-        for batch in batches:
-            if batch.num_rows:
-                found = part(_matrix(batch.column(0), width))
-                total = found if total is None else total + found
+        for found in blocks:
+            total = found if total is None else total + found
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size, dtype=np.int32)), pa.array(total.ravel().astype(float))],
-                                             names=["at", "value"])
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["total"])
 
-    rows = vectors.mapInArrow(add, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).orderBy("at").toPandas()
-    return rows["value"].to_numpy()
+    example = part(np.zeros((1, width), np.int64))
+    read = lambda rows: [np.frombuffer(r, example.dtype).reshape(example.shape) for r in rows]
+    parts = vectors.mapInArrow(lambda batches: add(part(_matrix(b.column(0), width)) for b in batches if b.num_rows), "total binary")
+    totals = parts.repartition(SUMMING_TASKS).mapInArrow(lambda batches: add(t for b in batches for t in read(b.column(0).to_pylist())), "total binary")
+    return sum(read(r.total for r in totals.collect()), np.zeros_like(example))
 
 
 def covariance(vectors: DataFrame, count: int, width: int, seen: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -153,8 +157,9 @@ def whiten(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "vec
         if not count or not width:
             values = np.zeros(0)
         else:
-            sums = [int(r.total) for r in distinct.select(F.posexplode("vector").alias("at", "value")).groupBy("at")
-                    .agg(F.sum(F.col("value").cast("decimal(38,0)")).alias("total")).orderBy("at").collect()]
+            # Upper and lower halves are added up apart, so that the sums stay exact.
+            halves = _sums(distinct, width, lambda x: np.stack([(x >> 31).sum(axis=0), (x & (1 << 31) - 1).sum(axis=0)]))
+            sums = [(high << 31) + low for high, low in halves.T.tolist()]
             mean = np.array([s / count for s in sums])
             spread = covariance(distinct, count, width, lambda x: x.astype(float))
             values, vectors = leading_eigenpairs((spread + spread.T) / 2, components)
