@@ -12,10 +12,9 @@ Two rules are offered:
 * ``parse_strict_date`` - the first of a fixed list of zero-padded patterns that
   matches the whole, untrimmed text.
 
-Both are pure Catalyst expressions.  In the flexible rule regular-expression
-guards pick the shape and rewrite the text as year|month|day; a calendar check
-then gives NULL for days that do not exist, with no per-value formatter or
-exception.
+Both are pure Catalyst expressions.  In the flexible rule one regular
+expression tells whether a text has any of the shapes; its three numbers then
+say which one, and a calendar check gives NULL for days that do not exist.
 """
 
 from __future__ import annotations
@@ -28,35 +27,11 @@ from apledger.functions.text import strip_whitespace
 _MONTH = "(1[0-2]|0[1-9]|[1-9])"
 _DAY = "(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])"
 
-# Shapes of the flexible rule in the order tried: a guard regex and the
-# replacement that rewrites a matching text as "year|month|day".
-_FLEXIBLE_SHAPES = [
-    # month/day/4-digit year
-    [(f"^{_MONTH}/{_DAY}/([0-9]{{4}})$", "$3|$1|$2")],
-    # month/day/2-digit year: 69-99 is 1969-1999, 00-68 is 2000-2068
-    [(f"^{_MONTH}/{_DAY}/(69|[7-9][0-9])$", "19$3|$1|$2"),
-     (f"^{_MONTH}/{_DAY}/([0-5][0-9]|6[0-8])$", "20$3|$1|$2")],
-    # 4-digit year-month-day
-    [(f"^([0-9]{{4}})-{_MONTH}-{_DAY}$", "$1|$2|$3")],
-    # day/month/4-digit year
-    [(f"^{_DAY}/{_MONTH}/([0-9]{{4}})$", "$3|$2|$1")],
-]
-# Why the first matching guard decides: once a guard matches, month and day
-# are in range and only the day can exceed its month; a later shape could then
-# match only with a month above 12, another separator or another year length,
-# which its guard rejects.  Both copies of a text carry the same numbers.
-
-
-def days_in_month(y: Column, m: Column) -> Column:
-    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
-    return (F.when(m == 2, F.when(leap, 29).otherwise(28))
-            .when(m.isin(4, 6, 9, 11), 30).otherwise(31))
-
-
-def calendar_date(y: Column, m: Column, d: Column) -> Column:
-    """The date y-m-d, or NULL when it is not a real calendar date (year 1 to 9999)."""
-    ok = (y >= 1) & (y <= 9999) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= days_in_month(y, m))
-    return F.when(ok, F.make_date(y, m, d))
+# Month/day/4-digit year, month/day/2-digit year, 4-digit year-month-day, day/month/4-digit year.
+_ANY_SHAPE = f"^({_MONTH}/{_DAY}/([0-9]{{2}}|[0-9]{{4}})|[0-9]{{4}}-{_MONTH}-{_DAY}|{_DAY}/{_MONTH}/[0-9]{{4}})$"
+# The numbers alone tell the shapes apart: only a year has four digits, and
+# only a day exceeds 12.  Where both numbers before the year could be the month,
+# the first one is, as that shape is tried first.
 
 
 def drop_leading_zero(text: Column) -> Column:
@@ -64,52 +39,53 @@ def drop_leading_zero(text: Column) -> Column:
     return F.regexp_replace(text, "\\b0([0-9])", "$1")
 
 
-def canonical_date_text(text: Column, short: Column) -> Column:
-    """``year|month|day`` from the first shape whose guard matches the stripped
-    text or its zero-dropped copy; NULL when none does."""
-    options = []
-    for rules in _FLEXIBLE_SHAPES:
-        for t in (text, short):
-            for pattern, repl in rules:
-                options.append(F.when(t.rlike(pattern), F.regexp_replace(t, pattern, repl)))
-    return F.coalesce(*options)
+def date_numbers(text: Column, short: Column) -> Column:
+    """The three numbers, as text, of the stripped text or its zero-dropped copy if one has a known shape; else NULL."""
+    return F.split(F.when(text.rlike(_ANY_SHAPE), text).when(short.rlike(_ANY_SHAPE), short), "[/-]")
+
+
+def date_parts(numbers: Column) -> Column:
+    """Year, month and day of three numbers as a struct."""
+    a, b, c = (F.trim(numbers.getItem(i)).cast("int") for i in range(3))
+    year_first, day_first = F.length(numbers.getItem(0)) == 4, a > 12
+    year = F.when(year_first, a).when(F.length(numbers.getItem(2)) == 4, c).otherwise(c + F.when(c >= 69, 1900).otherwise(2000))
+    return F.struct(year.alias("year"), F.when(year_first | day_first, b).otherwise(a).alias("month"),
+                    F.when(year_first, c).when(day_first, a).otherwise(b).alias("day"))
 
 
-def date_from_canonical(canon: Column) -> Column:
-    """The date of a ``year|month|day`` text (numbers of at most four digits)."""
-    parts = F.split(canon, "[|]")
-    return calendar_date(parts.getItem(0).cast("int"), parts.getItem(1).cast("int"),
-                         F.trim(parts.getItem(2)).cast("int"))
+def calendar_date(parts: Column) -> Column:
+    """The date, or NULL when there is no such day (years 1 to 9999)."""
+    first = F.make_date(parts.year, parts.month, F.lit(1))
+    return F.when((parts.year >= 1) & (parts.day <= F.dayofmonth(F.last_day(first))), F.date_add(first, parts.day - 1))
 
 
 def parse_flexible_date(c: Column) -> Column:
     """Parse a mixed-format date string; anything else gives NULL.
 
-    Column form, for use inside other expressions: the stripped text and its
-    canonical form are bound as lambda variables, so each is computed once
-    per value.  For whole columns of a table ``with_parsed_dates`` is faster.
+    Column form, for use inside other expressions: each step is bound as a
+    lambda variable, so it is computed once per value.  For whole columns of a
+    table ``with_parsed_dates`` is faster.
     """
-    def from_text(t: Column) -> Column:
-        canon = F.transform(F.array(canonical_date_text(t, drop_leading_zero(t))), date_from_canonical)
-        return F.element_at(canon, 1)
-    return F.element_at(F.transform(F.array(strip_whitespace(c)), from_text), 1)
+    found = F.array(strip_whitespace(c))
+    for step in (lambda t: date_numbers(t, drop_leading_zero(t)), date_parts, calendar_date):
+        found = F.transform(found, step)
+    return F.element_at(found, 1)
 
 
 def with_parsed_dates(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add or replace date columns parsed by the flexible rule: ``{output: input}``.
 
-    The stripped text, its zero-dropped copy and the canonical year|month|day
-    text are separate projections, so each is computed once per value.
+    The steps are separate projections, so each is computed once per value.
     """
     if not columns:
         return df
-    names = {out: (f"__s_{i}", f"__n_{i}", f"__c_{i}") for i, out in enumerate(columns)}
+    names = {out: [f"__{step}_{i}" for step in ("text", "short", "numbers", "parts")] for i, out in enumerate(columns)}
     out = df.withColumns({names[o][0]: strip_whitespace(F.col(i)) for o, i in columns.items()})
-    out = out.withColumns({names[o][1]: drop_leading_zero(F.col(names[o][0])) for o in columns})
-    out = out.withColumns({names[o][2]: canonical_date_text(F.col(names[o][0]), F.col(names[o][1]))
-                           for o in columns})
-    out = out.withColumns({o: date_from_canonical(F.col(names[o][2])) for o in columns})
-    return out.drop(*[c for trio in names.values() for c in trio])
+    out = out.withColumns({n[1]: drop_leading_zero(F.col(n[0])) for n in names.values()})
+    out = out.withColumns({n[2]: date_numbers(F.col(n[0]), F.col(n[1])) for n in names.values()})
+    out = out.withColumns({n[3]: date_parts(F.col(n[2])) for n in names.values()})
+    out = out.withColumns({o: calendar_date(F.col(n[3])) for o, n in names.items()})
+    return out.drop(*[c for n in names.values() for c in n])
 
 
 # Pattern list of the strict rule, in the order tried, with the text shape each needs.

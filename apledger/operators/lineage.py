@@ -52,6 +52,20 @@ def latest_invoice_version(silver: DataFrame, files: DataFrame) -> DataFrame:
     return latest_versions(rows).select(*CURRENT_COLUMNS)
 
 
+def canonical_invoices(silver: DataFrame, files: DataFrame) -> DataFrame:
+    """Each invoice once, as its latest-arrived file has it; rows without an invoice number stay, each on its own.
+
+    Where that file holds differing rows for the number, every column takes
+    its greatest value that is not NULL.  So sending an invoice again, in one file or in many,
+    doesn't count it twice.  Both steps are partial aggregates.
+    """
+    numbered = F.col("invoice_id").isNotNull() & (F.col("invoice_id") != "")
+    values = [c for c in silver.columns if c not in ("invoice_id", "file_id")]
+    in_file = silver.where(numbered).groupBy("invoice_id", "file_id").agg(*[F.max(c).alias(c) for c in values])
+    latest = latest_versions(with_arrival(in_file, files).drop("path")).select(silver.columns)
+    return latest.unionByName(silver.where(~numbered | F.col("invoice_id").isNull()))
+
+
 def merge_current(current: DataFrame, incoming: DataFrame, key: str = "invoice_id") -> DataFrame:
     """Upsert: ids in ``incoming`` are replaced when the new file arrived later; others stay.
 

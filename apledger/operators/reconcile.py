@@ -77,7 +77,7 @@ def gl_variance_alerts(variance: DataFrame, p: float = 0.05) -> DataFrame:
                     F.when(g != 0, d / g).alias("ratio")))
 
 
-def _month_index(month_col):
+def month_index(month_col):
     """Months since year 0, so calendar neighbours differ by one."""
     return (F.substring(month_col, 1, 4).cast("int") * 12 + F.substring(month_col, 6, 2).cast("int") - 1)
 
@@ -88,7 +88,7 @@ def spend_month_over_month(monthly: DataFrame) -> DataFrame:
     ``monthly`` has one row per month, so the self-join input is bounded by
     the calendar and is broadcast.
     """
-    cur = monthly.where(F.col("month").isNotNull()).withColumn("_idx", _month_index(F.col("month")))
+    cur = monthly.where(F.col("month").isNotNull()).withColumn("_idx", month_index(F.col("month")))
     prev = cur.select((F.col("_idx") + 1).alias("_idx"), F.col("actual_spend").alias("prev_spend"))
     joined = cur.join(F.broadcast(prev), "_idx", "left")
     change = F.col("actual_spend") - F.col("prev_spend")
@@ -109,7 +109,7 @@ def running_spend_ytd(monthly: DataFrame) -> DataFrame:
 
 def moving_average_spend(monthly: DataFrame) -> DataFrame:
     """Three-month trailing average; missing months and NULL totals count as 0, always over 3."""
-    m = monthly.where(F.col("month").isNotNull()).withColumn("_idx", _month_index(F.col("month")))
+    m = monthly.where(F.col("month").isNotNull()).withColumn("_idx", month_index(F.col("month")))
     # Months are bounded by the calendar (a dozen a year), so one ordered window is small.
     w = Window.orderBy("_idx").rangeBetween(-2, 0)
     return m.select("month", "actual_spend",

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from apledger.feeds import INVOICES
 from apledger.functions.dates import month_key, parse_strict_date
-from apledger.functions.text import clean_id, title_words
-from apledger.operators import lineage, models, quality, reconcile, reports, sketches
+from apledger.functions.text import clean_id, strip_whitespace, title_words
+from apledger.operators import closing, lineage, models, orders, quality, reconcile, reports, sketches
 from apledger.operators.payables import aging_days_from_due, on_time_payment
 from apledger.plans import medallion as m
 from apledger.session import ensure_checkpoint_dir, shared_dir
@@ -120,21 +120,21 @@ def unparsed_date_rows(spark: SparkSession, data_dir: str, column: str = "Invoic
 
 
 def null_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.null_date_audit(m.silver_invoices(spark, data_dir))
+    return reports.null_date_audit(m.reported_invoices(spark, data_dir))
 
 
 def as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.as_of_date(m.silver_invoices(spark, data_dir))
+    return reports.as_of_date(m.reported_invoices(spark, data_dir))
 
 
 # --- spend and reconciliation ----------------------------------------------
 
 def monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconcile.monthly_spend(m.silver_invoices(spark, data_dir))
+    return reconcile.monthly_spend(m.reported_invoices(spark, data_dir))
 
 
 def ap_gl_reconciliation_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconcile.ap_gl_reconciliation_full(m.silver_invoices(spark, data_dir), m.silver_gl_totals(spark, data_dir))
+    return reconcile.ap_gl_reconciliation_full(m.reported_invoices(spark, data_dir), m.silver_gl_totals(spark, data_dir))
 
 
 def gl_variance_alerts(spark: SparkSession, data_dir: str, p: float = 0.05) -> DataFrame:
@@ -158,34 +158,34 @@ def currency_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.spend_by_category_month(m.silver_invoices(spark, data_dir))
+    return reports.spend_by_category_month(m.reported_invoices(spark, data_dir))
 
 
 def spend_rollup_category_cost_center(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.spend_rollup_category_cost_center(m.silver_invoices(spark, data_dir))
+    return reports.spend_rollup_category_cost_center(m.reported_invoices(spark, data_dir))
 
 
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.spend_cube(m.silver_invoices(spark, data_dir))
+    return reports.spend_cube(m.reported_invoices(spark, data_dir))
 
 
 def top_suppliers_per_month(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return reports.top_suppliers_per_month(m.silver_invoices(spark, data_dir), k)
+    return reports.top_suppliers_per_month(m.reported_invoices(spark, data_dir), k)
 
 
 def supplier_spend_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return reports.supplier_spend_pareto(m.silver_invoices(spark, data_dir))
+    return reports.supplier_spend_pareto(m.reported_invoices(spark, data_dir))
 
 
 # --- payables ---------------------------------------------------------------
 
 def supplier_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.supplier_spend_summary(m.silver_invoices(spark, data_dir))
+    return reports.supplier_spend_summary(m.reported_invoices(spark, data_dir))
 
 
 def ap_aging_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.ap_aging_buckets(m.silver_invoices(spark, data_dir))
+    return reports.ap_aging_buckets(m.reported_invoices(spark, data_dir))
 
 
 # Default point in time for the open-payables snapshot: the end of 2024.
@@ -193,61 +193,97 @@ DEFAULT_AGING_DATE = dt.date(2024, 12, 31)
 
 
 def aging_as_of_date(spark: SparkSession, data_dir: str, on: dt.date = DEFAULT_AGING_DATE) -> DataFrame:
-    return reports.aging_as_of_date(m.silver_invoices(spark, data_dir), on)
+    return reports.aging_as_of_date(m.reported_invoices(spark, data_dir), on)
 
 
 def on_time_rate_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.on_time_rate_by_supplier(m.silver_invoices(spark, data_dir))
+    return reports.on_time_rate_by_supplier(m.reported_invoices(spark, data_dir))
 
 
 def days_to_pay_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.days_to_pay_by_month(m.silver_invoices(spark, data_dir))
+    return reports.days_to_pay_by_month(m.reported_invoices(spark, data_dir))
 
 
 def payment_terms_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.payment_terms_profile(m.silver_invoices(spark, data_dir))
+    return reports.payment_terms_profile(m.reported_invoices(spark, data_dir))
 
 
 def upcoming_payments_by_due_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.upcoming_payments_by_due_month(m.silver_invoices(spark, data_dir))
+    return reports.upcoming_payments_by_due_month(m.reported_invoices(spark, data_dir))
 
 
 def cash_out_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cash_out_by_week(m.silver_invoices(spark, data_dir))
+    return reports.cash_out_by_week(m.reported_invoices(spark, data_dir))
 
 
 def paid_before_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.paid_before_invoice(m.silver_invoices(spark, data_dir))
+    return reports.paid_before_invoice(m.reported_invoices(spark, data_dir))
 
 
 def credit_notes_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.credit_notes_by_supplier(m.silver_invoices(spark, data_dir))
+    return reports.credit_notes_by_supplier(m.reported_invoices(spark, data_dir))
 
 
 def duplicate_invoice_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.duplicate_invoice_candidates(m.silver_invoices(spark, data_dir))
+    return reports.duplicate_invoice_candidates(m.reported_invoices(spark, data_dir))
 
 
 def supplier_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.supplier_activity_span(m.silver_invoices(spark, data_dir))
+    return reports.supplier_activity_span(m.reported_invoices(spark, data_dir))
 
 
 def po_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.po_price_variance(m.silver_invoices(spark, data_dir))
+    return reports.po_price_variance(m.reported_invoices(spark, data_dir))
 
 
 def po_billing_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.po_billing_check(m.silver_invoices(spark, data_dir))
+    return reports.po_billing_check(m.reported_invoices(spark, data_dir))
+
+
+def _canonical_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lineage.canonical_invoices(m.reported_invoices(spark, data_dir), manifest(spark, data_dir))
+
+
+def open_po_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the company is still committed to pay, per purchase order."""
+    return orders.open_po_exposure(read_table(spark, data_dir, "purchase_orders"), _canonical_invoices(spark, data_dir))
+
+
+def po_invoice_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which invoices their purchase orders no longer cover, so that they can be held before payment."""
+    ensure_checkpoint_dir(spark)
+    numbered = _canonical_invoices(spark, data_dir).where("invoice_id != ''")
+    return orders.po_invoice_match(read_table(spark, data_dir, "purchase_orders"), numbered)
+
+
+# --- month-end close --------------------------------------------------------
+
+def month_end_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to accrue at each month's close for invoices that have not arrived yet."""
+    return closing.month_end_accrual(m.reported_invoices(spark, data_dir), manifest(spark, data_dir))
+
+
+def payables_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open payables from month to month."""
+    return closing.payables_rollforward(_canonical_invoices(spark, data_dir))
+
+
+def ap_gl_variance_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What explains each month's gap between AP spend and the ledger."""
+    silver = m.reported_invoices(spark, data_dir, currency=True).withColumn("currency", F.upper(strip_whitespace(F.col("currency"))))
+    files = manifest(spark, data_dir)
+    return closing.ap_gl_variance_drivers(silver, lineage.canonical_invoices(silver, files), m.silver_suppliers(spark, data_dir),
+                                          m.silver_gl_totals(spark, data_dir), files)
 
 
 # --- lineage, versions and the supplier master ------------------------------
 
 def invoice_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage.invoice_file_lineage(m.silver_invoices(spark, data_dir), manifest(spark, data_dir))
+    return lineage.invoice_file_lineage(m.reported_invoices(spark, data_dir), manifest(spark, data_dir))
 
 
 def latest_invoice_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage.latest_invoice_version(m.silver_invoices(spark, data_dir), manifest(spark, data_dir))
+    return lineage.latest_invoice_version(m.reported_invoices(spark, data_dir), manifest(spark, data_dir))
 
 
 def supplier_current_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,11 +295,11 @@ def supplier_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage.orphan_invoices(m.silver_invoices(spark, data_dir), m.silver_suppliers(spark, data_dir))
+    return lineage.orphan_invoices(m.reported_invoices(spark, data_dir), m.silver_suppliers(spark, data_dir))
 
 
 def suppliers_without_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage.suppliers_without_invoices(m.silver_suppliers(spark, data_dir), m.silver_invoices(spark, data_dir),
+    return lineage.suppliers_without_invoices(m.silver_suppliers(spark, data_dir), m.reported_invoices(spark, data_dir),
                                               supplier_current_names(spark, data_dir))
 
 
@@ -307,17 +343,17 @@ def duplicate_gl_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.late_arrival_profile(m.silver_invoices(spark, data_dir), manifest(spark, data_dir))
+    return quality.late_arrival_profile(m.reported_invoices(spark, data_dir), manifest(spark, data_dir))
 
 
 # --- audit analytics --------------------------------------------------------
 
 def benford_first_digit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.benford_first_digit(m.silver_invoices(spark, data_dir))
+    return reports.benford_first_digit(m.reported_invoices(spark, data_dir))
 
 
 def amount_outliers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.amount_outliers_by_category(m.silver_invoices(spark, data_dir))
+    return reports.amount_outliers_by_category(m.reported_invoices(spark, data_dir))
 
 
 # Approval limit used by the split-billing check when none is given.
@@ -325,19 +361,19 @@ DEFAULT_APPROVAL_LIMIT = 1000.0
 
 
 def split_invoice_candidates(spark: SparkSession, data_dir: str, limit: float = DEFAULT_APPROVAL_LIMIT) -> DataFrame:
-    return reports.split_invoice_candidates(m.silver_invoices(spark, data_dir), limit)
+    return reports.split_invoice_candidates(m.reported_invoices(spark, data_dir), limit)
 
 
 def audit_sample_by_supplier(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 7) -> DataFrame:
-    return sketches.audit_sample_by_supplier(m.silver_invoices(spark, data_dir), k, seed)
+    return sketches.audit_sample_by_supplier(m.reported_invoices(spark, data_dir), k, seed)
 
 
 def approx_distinct_suppliers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_distinct_suppliers_by_month(m.silver_invoices(spark, data_dir))
+    return sketches.approx_distinct_suppliers_by_month(m.reported_invoices(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_amount_quantiles(m.silver_invoices(spark, data_dir))
+    return sketches.approx_amount_quantiles(m.reported_invoices(spark, data_dir))
 
 
 def approx_heavy_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,19 +383,19 @@ def approx_heavy_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- learned estimates ------------------------------------------------------
 
 def late_payment_classifier(spark: SparkSession, data_dir: str, cutoff=models.DEFAULT_CUTOFF) -> DataFrame:
-    return models.late_payment_classifier(m.silver_invoices(spark, data_dir), cutoff)
+    return models.late_payment_classifier(m.reported_invoices(spark, data_dir), cutoff)
 
 
 def days_to_pay_regression(spark: SparkSession, data_dir: str, cutoff=models.DEFAULT_CUTOFF) -> DataFrame:
-    return models.days_to_pay_regression(m.silver_invoices(spark, data_dir), cutoff)
+    return models.days_to_pay_regression(m.reported_invoices(spark, data_dir), cutoff)
 
 
 def category_inference(spark: SparkSession, data_dir: str, cutoff=models.DEFAULT_CUTOFF) -> DataFrame:
-    return models.category_inference(m.silver_invoices(spark, data_dir), cutoff)
+    return models.category_inference(m.reported_invoices(spark, data_dir), cutoff)
 
 
 def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.invoice_anomaly_scores(m.silver_invoices(spark, data_dir))
+    return models.invoice_anomaly_scores(m.reported_invoices(spark, data_dir))
 
 
 def spend_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:

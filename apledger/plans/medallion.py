@@ -9,6 +9,7 @@ collects.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,17 @@ def silver_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return payables.silver_invoices(bronze_invoices(spark, data_dir))
 
 
+def reported_invoices(spark: SparkSession, data_dir: str, currency: bool = False) -> DataFrame:
+    """Silver invoices with the feed's own columns only, for reports.
+
+    Columns that senders have added are left out, as finding their types
+    takes a pass over the table.  The currency, which silver drops, is kept on demand.
+    """
+    spec = replace(INVOICES, bronze_drops=("_rescued_data",)) if currency else INVOICES
+    rows = read_table(spark, data_dir, "invoice_feed").select(*INVOICES.columns, "file_id")
+    return payables.silver_invoices(to_bronze(staged_view(rows, INVOICES), spec))
+
+
 def silver_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return payables.silver_suppliers(bronze_suppliers(spark, data_dir))
 

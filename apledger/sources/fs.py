@@ -65,5 +65,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(fs.makeQualified(tmp), fs.makeQualified(p), options)
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder of small files, such as a stream's checkpoint; nothing happens where it doesn't exist."""
+    (s, source_fs), (t, target_fs) = _path(spark, source), _path(spark, target)
+    if source_fs.exists(s):
+        target_fs.mkdirs(t.getParent())
+        spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            source_fs, s, target_fs, t, False, spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    p, fs = _path(spark, path)
+    fs.delete(p, True)
+
+
 def has_success_marker(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")

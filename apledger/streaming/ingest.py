@@ -30,7 +30,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,7 @@ class FeedLayout:
     feed_dir: str              # folder (under the root) the feed's files land in
     staged_dir: str
     checkpoint_dir: str
+    earlier_dirs: list[str] = field(default_factory=list)  # rows staged by earlier refreshes
 
 
 def _glob_for(spec: FeedSpec) -> str:
@@ -246,7 +247,7 @@ class FeedStager:
 
     def staged_table(self) -> DataFrame:
         """The staged rows so far, columns in the stored order and types; one without any value yet is left out."""
-        df = staged_scan(self.spark, self.layout.staged_dir)
+        df = staged_scan(self.spark, self.layout.staged_dir, *self.layout.earlier_dirs)
         typed = [F.col(c) if c in self.spec.hints else typed_value(F.col(c), t).alias(c)
                  for c, t in self.schema.load() if t and c in df.columns]
         return df.select(*typed, RESCUED, "file_id")
@@ -260,15 +261,14 @@ class FeedStager:
         return list(self.batches)
 
 
-def staged_scan(spark: SparkSession, staged_dir: str) -> DataFrame:
+def staged_scan(spark: SparkSession, *staged_dirs: str) -> DataFrame:
     """Everything staged so far, across runs and schema versions, as one table.
 
     Older batches lack columns added later; ``mergeSchema`` reads them as NULL.
-    Columns without a hint are text.
-    The batch marker is not an output column.
+    Columns without a hint are text.  Folders in which nothing was staged may be missing.
     """
-    df = spark.read.option("mergeSchema", "true").parquet(staged_dir)
-    return df.drop("batch")
+    present = [d for d in staged_dirs if fs.exists(spark, d)]
+    return spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true").parquet(*(present or staged_dirs))
 
 
 def stage_feeds(stagers: list[FeedStager]) -> dict[str, list[int]]:

@@ -154,6 +154,6 @@ def test_environments_of_two_roots_stay_apart(spark, scratch):
     assert spark.catalog.tableExists("test_silver.apart")
     two.write(spark.range(4).selectExpr("id", "id AS more"), "silver", "apart")
     assert (one.read("silver", "apart").count(), two.read("silver", "apart").count()) == (3, 4)
-    one.new_generation()
+    one.publish(one.draft(afresh=True))
     with pytest.raises(LookupError):
         one.read("silver", "apart")
