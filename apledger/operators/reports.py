@@ -294,32 +294,40 @@ def benford_first_digit(silver: DataFrame) -> DataFrame:
                        F.log10(1 + 1 / F.col("digit")).alias("expected"))
 
 
-def _exact_median(values: DataFrame, key: str, value: str) -> DataFrame:
-    """Exact median per key (mean of the two middle values for an even count).
+# Rank error of the sketch that brackets a median, as one part in so many.
+SKETCH_ACCURACY = 10_000
 
-    Works from a (key, value, count) histogram and cumulative counts over
-    distinct values, so a key with many repeated values stays cheap.
+
+def exact_median(values: DataFrame, key: str, value: str, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Exact median per key (mean of the two middle values for an even count); neither column may be NULL.
+
+    A quantile sketch gives a lower and an upper bound for the median.  Values
+    below the bounds are only counted, and those within them, a few in
+    `accuracy`, are sorted, so no task sorts a whole key.
     """
-    hist = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.select(key, value, F.sum("_n").over(w).alias("_cum"), (F.sum("_n").over(w) - F.col("_n")).alias("_before"),
-                      F.sum("_n").over(Window.partitionBy(key)).alias("_tot"))
-    lo = F.floor((F.col("_tot") + 1) / 2)   # 1-based position of the lower middle
-    hi = F.floor(F.col("_tot") / 2) + 1     # 1-based position of the upper middle
-    picks = cum.select(key,
-                       F.when((F.col("_before") < lo) & (F.col("_cum") >= lo), F.col(value)).alias("_lo"),
-                       F.when((F.col("_before") < hi) & (F.col("_cum") >= hi), F.col(value)).alias("_hi"))
-    return picks.groupBy(key).agg(((F.max("_lo") + F.max("_hi")) / 2.0).alias("median"))
+    margin = 2 / accuracy
+    bounds = values.groupBy(key).agg(
+        F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("_bounds"), F.count(F.lit(1)).alias("_total"))
+    bracketed = values.join(bounds.withColumns({"_low": F.get("_bounds", F.lit(0)), "_high": F.get("_bounds", F.lit(1))}), key)
+    # Everything below the bounds falls into one group with a NULL value.
+    within = F.when(F.col(value) >= F.col("_low"), F.col(value))
+    counted = (bracketed.where(F.col(value) <= F.col("_high")).groupBy(key, within.alias("_value"))
+               .agg(F.count(F.lit(1)).alias("_n"), F.first("_total").alias("_total")))
+    so_far = Window.partitionBy(key).orderBy(F.col("_value").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("_last", F.sum("_n").over(so_far))
+    holds = lambda rank: (F.col("_last") - F.col("_n") < rank) & (F.col("_last") >= rank)
+    lower, upper = F.floor((F.col("_total") + 1) / 2), F.floor(F.col("_total") / 2) + 1
+    return ranked.groupBy(key).agg(((F.max(F.when(holds(lower), F.col("_value"))) + F.max(F.when(holds(upper), F.col("_value")))) / 2.0).alias("median"))
 
 
 def amount_outliers_by_category(silver: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Rows whose robust z-score (median and MAD of their category) exceeds ``threshold``."""
     rows = silver.where(F.col("category").isNotNull() & F.col("invoice_amount").isNotNull()).select(
         "invoice_id", "file_id", "category", "invoice_amount")
-    med = _exact_median(rows, "category", "invoice_amount")
+    med = exact_median(rows, "category", "invoice_amount")
     with_med = rows.join(med, "category")
     dev = with_med.select("category", F.abs(F.col("invoice_amount") - F.col("median")).alias("_dev"))
-    mad = _exact_median(dev, "category", "_dev").withColumnRenamed("median", "mad")
+    mad = exact_median(dev, "category", "_dev").withColumnRenamed("median", "mad")
     scored = with_med.join(mad, "category").withColumn(
         "z", F.when(F.col("mad") != 0, (F.col("invoice_amount") - F.col("median")) / (F.lit(1.4826) * F.col("mad"))))
     out = scored.where(F.when(F.col("mad") != 0, F.abs(F.col("z")) > threshold)
