@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 END_OF_DOCUMENT = 1
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 600_000
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -35,7 +35,7 @@ class Limits:
 
 
 class ChunkEncoder(dict):
-    """Token ids (little-endian 32-bit) of chunks between white space; the first ones met are remembered.
+    """Token ids (little-endian 32-bit) of chunks between white space; those met last are remembered.
 
     Fits tokenizers that drop white space, and that join neither text across
     it nor letters with a comma or full stop.
@@ -45,17 +45,27 @@ class ChunkEncoder(dict):
         super().__init__()
         self.tokenizer = tokenizer
 
-    def __missing__(self, chunk: str) -> bytes:
-        if chunk[-1:] in (",", ".") and chunk[:-1].isalpha():
-            return self[chunk[:-1]] + self[chunk[-1]]
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(self) < REMEMBERED_CHUNKS:
-            self[chunk] = ids
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        chunks = text.replace("\n", " ").split(" ") if text else []
-        return b"".join(map(self.__getitem__, chunks))
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text.  Chunks that aren't known yet go to the tokenizer as one text, which saves a call for each."""
+        split = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
+        if len(self) > REMEMBERED_CHUNKS:
+            self.clear()
+        unknown = {chunk for chunks in split for chunk in chunks if chunk not in self}
+        ending = [c for c in unknown if c[-1:] in (",", ".") and c[:-1].isalpha()]
+        self._learn(list(unknown.difference(ending).union([c[:-1] for c in ending], [c[-1] for c in ending])))
+        for chunk in ending:
+            self[chunk] = self[chunk[:-1]] + self[chunk[-1]]
+        return [b"".join(map(self.__getitem__, chunks)) for chunks in split]
+
+    def _learn(self, chunks: list[str]) -> None:
+        found = self.tokenizer.encode(" ".join(chunks), add_special_tokens=False)
+        starts = np.fromiter((start for start, _ in found.offsets), dtype=np.int64, count=len(found.ids))
+        ends = np.cumsum([len(c) + 1 for c in chunks])
+        ids = np.array(found.ids, dtype="<u4").tobytes()
+        at = 0
+        for chunk, end in zip(chunks, (4 * np.searchsorted(starts, ends)).tolist()):
+            self[chunk] = ids[at:end]
+            at = end
 
 
 @dataclass
@@ -156,7 +166,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, limits: Limits = L
             for batch in batches:
                 for at in range(0, batch.num_rows, batch_rows):
                     keys, texts, shares = (c.to_pylist() for c in batch.slice(at, batch_rows).columns)
-                    yield [(k, encode(t) + end, s) for k, t, s in zip(keys, texts, shares)]
+                    yield [(k, ids + end, s) for k, ids, s in zip(keys, encode(texts), shares)]
 
         for rows in pack_examples(examples(), limits, TaskContext.get().partitionId()):
             if rows:

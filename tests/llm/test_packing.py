@@ -22,7 +22,7 @@ def test_chunks_give_the_ids_of_the_whole_text(path):
     encoder = ChunkEncoder(tokenizer)
     for text in TEXTS:
         whole = tokenizer.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == whole
 
 
 @pytest.mark.parametrize("limits", [Limits(), Limits(tokens=64, segments=3, loss_tokens=40)])
