@@ -15,17 +15,27 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 8_000
-VOCABULARY = 50_000
+WORDS_PER_LANGUAGE = 12_500
 LONGEST_GRAM = 4
 REMEMBERED_WORDS = 50_000
 
 
+def words_of(text: str) -> Counter[str]:
+    """Words in lower case and how often they stand; number signs such as ½ or ² belong to none."""
+    found = Counter(WORD.findall(text.lower()))
+    for word in [w for w in found if not w.isalpha()]:
+        times = found.pop(word)
+        for part in "".join(c if c.isalpha() else " " for c in word).split():
+            found[part] += times
+    return found
+
+
 @dataclass
 class LanguageModel:
     """Per-language log frequencies of words and of character n-grams ('^' and '$' mark word ends)."""
@@ -79,7 +89,7 @@ class LanguageModel:
 
         An unseen word weighs as much as a known one: the mean of its n-grams.
         """
-        tokens = Counter(WORD.findall(text.lower())) if text else {}
+        tokens = words_of(text) if text else {}
         if not tokens or not self.languages:
             return UNDETERMINED, 0.0
         rows, times = [], []
@@ -106,27 +116,30 @@ def _log_share(counts: dict[str, np.ndarray]) -> tuple[list[str], np.ndarray]:
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                    sample_texts: int = SAMPLE_TEXTS, vocabulary: int = VOCABULARY) -> LanguageModel:
-    """Fit on about `sample_texts` labelled texts and their `vocabulary` most frequent words.
+                    sample_texts: int = SAMPLE_TEXTS, vocabulary: int = WORDS_PER_LANGUAGE) -> LanguageModel:
+    """Fit on about `sample_texts` labelled texts and the `vocabulary` most frequent words of each language in them.
 
-    Rows with a NULL text or language teach nothing.  The sample is drawn by
-    a hash of the text, so a run over the same rows learns the same model.
+    Rows with a NULL text or language teach nothing, and copies teach once.
+    The sample is drawn by a hash of the text, so a run over the same rows
+    learns the same model.  Equally frequent words are taken in alphabetical
+    order.  Without a labelled text the model knows no language.
     """
     usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text IS NOT NULL AND lang IS NOT NULL")
     share = min(1.0, sample_texts / max(1, labelled.where(F.col(lang_col).isNotNull()).count()))
-    drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
     words = drawn.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''")
-    counts = (words.groupBy("word", "lang").count()
-              .orderBy(F.desc("count"), "word", "lang").limit(vocabulary).collect())
-    return LanguageModel.fit([tuple(r) for r in counts])
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    counts = words.groupBy("word", "lang").count().withColumn("rank", rank).where(F.col("rank") <= vocabulary).orderBy("lang", "rank")
+    return LanguageModel.fit([(r.word, r.lang, r["count"]) for r in counts.collect()])
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """All rows and columns of `documents` plus lang_pred and lang_score (0 to 1).
 
-    A NULL, empty or letterless text gives 'und' and 0.  Columns that already
-    have these names are replaced.
+    A NULL, empty or letterless text gives 'und' and 0, as does any text where no language was learned.
+    Equally likely languages give the first by name; repeated rows stay; an empty
+    table gives an empty result.  Columns that already have these names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -30,3 +30,10 @@ def test_held_out_accuracy(spark, data_root):
     rows = found.where("held_out").join(truth, "doc_id").collect()
     assert len(rows) > 100 and sum(r.lang == r.lang_pred for r in rows) > 0.97 * len(rows)
     assert all(0 <= r.score <= 1 for r in rows)
+
+
+def test_number_signs_are_no_letters(spark):
+    labelled = spark.createDataFrame([("the cat sat", "en")] * 50 + [("der hund", "de")], "text string, lang string")
+    model = learn_languages(labelled, vocabulary=2)
+    assert set(model.languages) == {"en", "de"}  # a rare language keeps its words
+    assert [model.predict(t)[0] for t in ("½ ²", "Ⅷ", "der½", None, "")] == ["und", "und", "de", "und", "und"]
