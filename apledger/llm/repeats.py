@@ -254,7 +254,7 @@ def _edge_runs(batches: Iterator[pa.RecordBatch], reading: Reading, buckets: int
     """Suffixes at edge anchors as sorted, front-coded runs, one for each bucket of grams."""
     for rows, texts in _blocks(batches, reading):
         runs: dict[int, list[tuple]] = {}
-        for (doc, flags), symbols in zip(rows, texts):
+        for (doc, flags, *_), symbols in zip(rows, texts):
             size, raw = symbols.itemsize, symbols.tobytes()
             turned = symbols[::-1].tobytes()
             for flag in flags:
@@ -316,7 +316,7 @@ def _windows(batches: Iterator[pa.RecordBatch], reading: Reading) -> Iterator[pa
         lengths = np.array([len(t) for t in texts])
         rolling, ends = RollingHash(np.concatenate(texts)), np.cumsum(lengths)
         doc, starts, offset = [], [], []
-        for (key, flags), begin, length in zip(rows, ends - lengths, lengths):
+        for (key, flags, *_), begin, length in zip(rows, ends - lengths, lengths):
             near = np.unique(np.concatenate([np.arange(max(f["a"] - reading.reach, 0), min(f["b"], length - reading.window) + 1)
                                              for f in flags]))
             starts.append(near + begin)
@@ -327,9 +327,12 @@ def _windows(batches: Iterator[pa.RecordBatch], reading: Reading) -> Iterator[pa
                                           pa.array(np.concatenate(offset).astype(np.int32))], names=["content", "doc_id", "start"])
 
 
-def texts_of(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, text as UTF-8).  An id is not given a second name: equal reads must look equal to Spark to share a shuffle."""
-    rows = documents.select(id_col, F.col(text_col).cast("binary").alias("text"))
+def texts_of(documents: DataFrame, id_col: str, text_col: str, carried: str | None = None) -> DataFrame:
+    """(doc_id, text as UTF-8, and the carried column if any).
+
+    An id is not given a second name: equal reads must look equal to Spark to share a shuffle.
+    """
+    rows = documents.select(id_col, F.col(text_col).cast("binary").alias("text"), *([F.col(carried).alias("carried")] if carried else []))
     return rows if id_col == "doc_id" else rows.withColumnRenamed(id_col, "doc_id")
 
 
@@ -337,18 +340,19 @@ def repeated_spans(documents: DataFrame, reading: Reading,
                    compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
     """(doc_id, text, spans): for every document the places of windows that also start earlier.
 
-    `documents` has doc_id (long) and text (binary).  `compare` takes the runs
+    `documents` has doc_id (long), text (binary) and perhaps a column `carried`, which is returned too.  `compare` takes the runs
     of suffixes that share a partition and gives (doc_id, start, end).  Spans
     may overlap.
     """
-    known = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
-    anchors = known.where("text IS NOT NULL").mapInArrow(lambda b: _list_anchors(b, reading), "gram long, context long, doc_id long, pos int, last int")
+    others = documents.columns[2:]
+    known = documents.where("doc_id IS NOT NULL")
+    anchors = known.select("doc_id", "text").where("text IS NOT NULL").mapInArrow(lambda b: _list_anchors(b, reading), "gram long, context long, doc_id long, pos int, last int")
     settled = (anchors.repartition("gram").sortWithinPartitions("gram", "context", "doc_id", "pos")
                .mapInArrow(lambda b: _classify(b, reading), "doc_id long, kind byte, a int, b int"))
     flags = settled.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("kind", "a", "b")).alias("flags"))
     # Both uses below read the texts by the same keys and columns, so Spark shuffles them once.
     flagged = known.join(flags, "doc_id", "left")
-    only = lambda kind: (flagged.select("doc_id", F.filter("flags", lambda f: f.kind == kind).alias("flags"), "text")
+    only = lambda kind: (flagged.select("doc_id", F.filter("flags", lambda f: f.kind == kind).alias("flags"), "text", *others)
                          .where(F.size("flags") > 0))
     buckets = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = (only(EDGE).mapInArrow(lambda b: _edge_runs(b, reading, buckets), RUN)
@@ -362,8 +366,8 @@ def repeated_spans(documents: DataFrame, reading: Reading,
     sure = F.transform(F.filter("flags", lambda f: f.kind == SPAN), lambda f: F.struct(f.a.alias("start"), f.b.alias("end")))
     none = F.array().cast("array<struct<start:int,end:int>>")
     found = flagged.join(more, "doc_id", "left").select(
-        "doc_id", "text", F.concat(F.coalesce(sure, none), F.coalesce("more", none)).alias("spans"))
-    return found.union(documents.where("doc_id IS NULL").select("doc_id", "text", none))
+        "doc_id", "text", F.concat(F.coalesce(sure, none), F.coalesce("more", none)).alias("spans"), *others)
+    return found.union(documents.where("doc_id IS NULL").select("doc_id", "text", none, *others))
 
 
 def without_repeats(found: DataFrame, reading: Reading) -> DataFrame:
@@ -381,4 +385,4 @@ def without_repeats(found: DataFrame, reading: Reading) -> DataFrame:
 
     # Called nondeterministic, so that a later filter on the result doesn't make Spark run it twice.
     result = F.pandas_udf(cut, "size long, removed long, runs long, kept binary").asNondeterministic()
-    return found.withColumn("cut", result("text", F.col("spans.start"), F.col("spans.end"))).select("doc_id", "text", "cut.*")
+    return found.withColumn("cut", result("text", F.col("spans.start"), F.col("spans.end"))).select("doc_id", "text", "cut.*", *found.columns[3:])

@@ -80,15 +80,16 @@ def _compare(batches: Iterator[pa.RecordBatch], reading: Reading) -> Iterator[pa
 
 
 def remove_repeated_strings(documents: DataFrame, window: int = WINDOW, gram: int = GRAM,
-                            id_col: str = "doc_id", text_col: str = "text", **limits: int) -> DataFrame:
+                            id_col: str = "doc_id", text_col: str = "text", carried: str | None = None, **limits: int) -> DataFrame:
     """(doc_id, text, size, removed, runs, kept) for every document, texts as UTF-8 bytes.
 
     Removes each byte covered by a `window`-byte string that also starts
     earlier: in a document with a smaller id, or before in the same one.
     Strings are judged on the input.  A NULL or empty text has no bytes;
     a document without an id is kept whole; rows with the same id count as
-    one document and get the same result; other columns are ignored.  `limits` are the
-    working sizes of Reading.
+    one document and get the same result; an empty table gives an empty result.
+    The column named by `carried` is returned as `carried`; others are
+    ignored.  `limits` are the working sizes of Reading.
     """
     reading = Reading(window, gram, words=False, within=True, **limits)
-    return without_repeats(repeated_spans(texts_of(documents, id_col, text_col), reading, lambda b: _compare(b, reading)), reading)
+    return without_repeats(repeated_spans(texts_of(documents, id_col, text_col, carried), reading, lambda b: _compare(b, reading)), reading)

@@ -29,6 +29,23 @@ def test_stages_drop_what_they_name_and_keep_clean_documents(spark, data_root):
     assert set(found) == {1, 3} and item not in found[3].text and found[3].text.startswith(mostly.strip())
 
 
+def test_stages_keep_columns_with_the_names_of_their_own(spark, data_root):
+    names = ["kept", "removed", "lang_pred", "n_hit", "document", "carried", "flags", "text_"]
+    rows = [(1, LINE, None, "s", 9, *names), (1, LINE, None, "s", 9, *names), (None, "no id here", "en", "s", 9, *names), (2, "½ ²", "en", "s", 3, *names)]
+    frame = spark.createDataFrame(rows, SCHEMA + "".join(f", {n} string" for n in names))
+    for name, function in corpus_pipeline.STAGES[:-1]:
+        found = function(spark, frame, f"{data_root}/sf0.001")
+        assert found.columns == frame.columns
+        kept = found.collect()
+        assert [r.doc_id for r in kept].count(1) == 2 and None in {r.doc_id for r in kept}, name
+        assert all(list(r)[5:] == names for r in kept) and (2 in {r.doc_id for r in kept}) == (name != "language identification")
+        assert function(spark, frame.limit(0), f"{data_root}/sf0.001").collect() == []
+
+
+def test_texts_stay_where_no_language_is_known(spark):
+    assert set(stage("language identification", spark, [(1, "some words", None, "s", 9), (2, "12", None, "s", 9), (3, None, None, None, 0)])) == {1}
+
+
 def test_whole_run(spark, data_root):
     assert os.environ["TOKENIZER_DIR"]
     pieces = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
