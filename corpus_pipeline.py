@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apledger.llm.decontamination import decontaminate
@@ -24,40 +24,57 @@ from apledger.session import shared_dir
 MOST_BENCHMARK_WORDS = 0.5
 
 
-def _with_text(documents: DataFrame, text: str) -> DataFrame:
-    """The documents with another text; those it leaves without a word go."""
-    return (documents.withColumns({"text": F.col(text), "n_chars": F.length(text).cast(documents.schema["n_chars"].dataType)})
-            .where(F.col("text").rlike(r"\S")))
+def _wrapped(documents: DataFrame) -> DataFrame:
+    """(doc_id, text, document): all columns in one, so that none can clash with those that operators add."""
+    return documents.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+def _with_text(found: DataFrame, documents: DataFrame, text: Column) -> DataFrame:
+    """The wrapped documents with another text; those it leaves without a word go."""
+    changed = {"text": text, "n_chars": F.length(text).cast(documents.schema["n_chars"].dataType)}
+    return found.where(text.rlike(r"\S")).select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in documents.columns])
 
 
 def language_identification(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents written in a language; those without a letter go.  A missing language is filled in."""
+    """Keep documents written in a language; those without a letter go.  A missing language is filled in.
+
+    Where no document has a language to learn from, all with a letter stay.
+    Repeated rows, very long texts and any further columns stay as they are; an empty table gives an empty one.
+    """
     expect_long_texts(spark)
-    found = identify_languages(documents, learn_languages(documents)).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(documents.columns)
+    model = learn_languages(documents)
+    found = identify_languages(_wrapped(documents), model)
+    found = found.where(F.col("lang_pred") != UNDETERMINED) if model.languages else found.where(F.col("text").rlike(r"\p{L}"))
+    filled = F.coalesce("document.lang", F.nullif("lang_pred", F.lit(UNDETERMINED)))
+    return found.select(*[(filled if c == "lang" else F.col(f"document.`{c}`")).alias(c) for c in documents.columns])
 
 
 def near_duplicate_removal(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
-    kept = simhash_components(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    """Keep one document, the one with the smallest id, of each group of near copies.
+
+    Empty texts are copies of each other.  Rows with a kept id all stay, as do rows without an id.
+    """
+    copies = simhash_components(documents).where("doc_id != component_id").select("doc_id").distinct()
+    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
 
 
 def repeated_string_removal(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Cut strings that also start earlier in the corpus, with the rest of any character that they split.
 
     Such rests, like any bytes that were undecodable before, show as U+FFFD, which goes from the texts that are cut.
+    Documents of which no word is left go, as do those without a text.  Rows
+    without an id stay whole, and rows with the same id are cut alike.
     """
+    others = documents.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"]).alias("document"))
+    found = remove_repeated_strings(others, carried="document").withColumnRenamed("carried", "document")
     decoded = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    found = remove_repeated_strings(documents).where("removed > 0").select("doc_id", decoded.alias("kept")).distinct()
-    joined = documents.join(found, "doc_id", "left").withColumn("left_over", F.coalesce("kept", "text"))
-    return _with_text(joined, "left_over").select(documents.columns)
+    return _with_text(found, documents, F.when(F.col("removed") > 0, decoded).otherwise(F.col("text").cast("string")))
 
 
 def benchmark_removal(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of benchmark items; documents that mostly consist of them go."""
-    found = decontaminate(documents, read(spark, data_dir, "benchmark"))
-    return _with_text(found.where(F.col("n_hit") <= MOST_BENCHMARK_WORDS * F.col("n_words")), "clean_text").select(documents.columns)
+    """Cut passages of benchmark items; documents that mostly consist of them go, as do those without a word."""
+    found = decontaminate(_wrapped(documents), read(spark, data_dir, "benchmark"))
+    return _with_text(found.where(F.col("n_hit") <= MOST_BENCHMARK_WORDS * F.col("n_words")), documents, F.col("clean_text"))
 
 
 def sequence_packing(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
