@@ -90,20 +90,19 @@ def fill_sequences(tokens: np.ndarray, loss: np.ndarray, limits: Limits, last: b
     size = np.array([limits.tokens, limits.segments, limits.loss_tokens], dtype=float)
     begun = np.zeros(len(tokens), dtype=np.int64)
     share = loss / np.maximum(tokens, 1)
+    demand = np.stack([tokens, tokens > 0, tokens * share])
     while (rest := int(tokens.sum())) >= limits.tokens or last and rest:
         room = limits.tokens if rest >= limits.tokens else 1 << (rest.bit_length() - 1)
         free, sequence = np.array([room, limits.segments, limits.loss_tokens], dtype=float), []
         while free[0] >= 1 and free[1] >= 1:
-            demand = np.stack([tokens, tokens > 0, tokens * share], axis=1)
-            open_ = tokens > 0
-            whole = open_ & (demand <= free).all(axis=1)
-            value = demand @ (free / size**2)
-            if whole.any():
-                chosen = int(np.where(whole, value, -1).argmax())
+            fits = (tokens > 0) & (demand[0] <= free[0]) & (demand[2] <= free[2])
+            # Every example asks for one segment, of which at least one is free.
+            chosen = int(((free / size**2) @ demand * fits).argmax())
+            if fits[chosen]:
                 taken = int(tokens[chosen])
             else:
                 most = np.minimum(free[0], np.floor(free[2] / np.maximum(share, 1e-12)))
-                part = np.where(open_, np.minimum(tokens, most), 0)
+                part = np.minimum(tokens, most)
                 chosen = int(part.argmax())
                 taken = int(part[chosen])
                 if not taken:
@@ -111,6 +110,7 @@ def fill_sequences(tokens: np.ndarray, loss: np.ndarray, limits: Limits, last: b
             sequence.append((chosen, int(begun[chosen]), taken))
             begun[chosen] += taken
             tokens[chosen] -= taken
+            demand[:, chosen] = tokens[chosen], tokens[chosen] > 0, tokens[chosen] * share[chosen]
             free -= [taken, 1, taken * share[chosen]]
         yield sequence
 
