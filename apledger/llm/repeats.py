@@ -12,15 +12,20 @@ holds one, and equal windows hold it at the same place.
    repeated as far as windows reach.  One that stands alone has no repeat.
 3. Only the others, at the edges of repeated passages, are compared symbol by
    symbol: their suffixes go to the caller's sorter, with the context on the
-   left.  Anchors with very many different contexts are compared window by
-   window instead, which aggregates before it shuffles.
+   left.  An anchor with too many different contexts for one group is first
+   split by longer prefixes: it gives way to longer runs of symbols around it,
+   each of which stands for a part of its windows, and steps 2 and 3 start
+   again with those.  The longest prefix is a whole window.
 4. Every document gets the union of its repeated windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -32,6 +37,7 @@ from pyspark.sql import functions as F
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 SPAN, EDGE, CROWDED = 0, 1, 2
+ANCHOR = "gram long, context long, doc_id long, pos int, last int"
 RUN = "bucket int, shared array<int>, rest array<binary>, left array<binary>, doc array<long>, pos array<int>, last array<int>"
 RUN_SCHEMA = pa.schema([("bucket", pa.int32()), ("shared", pa.list_(pa.int32())), ("rest", pa.list_(pa.binary())),
                         ("left", pa.list_(pa.binary())), ("doc", pa.list_(pa.int64())), ("pos", pa.list_(pa.int32())),
@@ -48,7 +54,7 @@ class Reading:
     within: bool
     """Whether an earlier start in the same document counts."""
     crowd: int = 1000
-    """Different contexts of one anchor beyond which its windows are compared one by one."""
+    """Different contexts of one anchor beyond which its group is split by longer prefixes."""
     block: int = 1 << 19
     """Symbols that a task looks at together."""
 
@@ -57,6 +63,10 @@ class Reading:
         """Symbols to the left of an anchor that a window around it may hold."""
         return self.window - self.gram
 
+    def prefixes(self) -> list[Reading]:
+        """Readings with longer and longer anchors, from this one to anchors as long as a window."""
+        return [self, *(replace(self, gram=self.window - reach) for reach in dict.fromkeys((isqrt(self.reach + 1) - 1, 0)) if reach < self.reach)]
+
     def symbols(self, text: bytes) -> np.ndarray:
         """Bytes as they are; words (split at ASCII white space) as 64-bit hashes."""
         if not self.words:
@@ -121,16 +131,20 @@ def anchors_of(symbols: np.ndarray, lengths: np.ndarray, reading: Reading) -> tu
     lowest = _lowest(grams, width)
     around = np.concatenate([np.zeros(width - 1, np.uint64), lowest, np.zeros(width - 1, np.uint64)])
     at = np.flatnonzero(~_lowest(~around, width)[:count] == grams)
+    doc = np.searchsorted(np.cumsum(lengths), at, side="right")
+    usable, gram, context = _surroundings(rolling, at, doc, lengths, reading)
+    return doc[usable], (at - (np.cumsum(lengths) - lengths)[doc])[usable], gram, context
+
+
+def _surroundings(rolling: RollingHash, at: np.ndarray, doc: np.ndarray, lengths: np.ndarray, reading: Reading) -> tuple[np.ndarray, ...]:
+    """(index, gram hash, context hash) of the anchors that lie in a window of their document."""
     ends = np.cumsum(lengths)
-    doc = np.searchsorted(ends, at, side="right")
-    inside = at + reading.gram <= ends[doc]
-    at, doc = at[inside], doc[inside]
-    begin = (ends - lengths)[doc]
-    low, high = np.maximum(at - reading.reach, begin), np.minimum(at + reading.window, ends[doc])
-    usable = high - low >= reading.window
-    at, doc, low, high = at[usable], doc[usable], low[usable], high[usable]
+    begin, end = (ends - lengths)[doc], ends[doc]
+    low, high = np.maximum(at - reading.reach, begin), np.minimum(at + reading.window, end)
+    usable = np.flatnonzero((at >= begin) & (at + reading.gram <= end) & (high - low >= reading.window))
+    at, low, high = at[usable], low[usable], high[usable]
     context = rolling.of(low, high) + mixed((at - low).astype(np.uint64) * np.uint64(512) + (high - at).astype(np.uint64))
-    return doc, at - (ends - lengths)[doc], grams[at], context
+    return usable, rolling.of(at, at + reading.gram), context
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], reading: Reading) -> Iterator[tuple[list, list[np.ndarray]]]:
@@ -150,29 +164,46 @@ def _blocks(batches: Iterator[pa.RecordBatch], reading: Reading) -> Iterator[tup
 
 
 def _list_anchors(batches: Iterator[pa.RecordBatch], reading: Reading) -> Iterator[pa.RecordBatch]:
-    """Anchors, one for each context in a block; the others are settled here and go on as spans (pos below 0)."""
+    """Anchors of whole documents."""
     for rows, texts in _blocks(batches, reading):
         ids = np.array([r[0] for r in rows], dtype=np.int64)
         which, pos, gram, context = anchors_of(np.concatenate(texts), np.array([len(t) for t in texts]), reading)
-        doc, last = ids[which], pos.copy()
-        order = np.lexsort((pos, doc, context, gram))
-        doc, pos, last, gram, context = (x[order] for x in (doc, pos, last, gram, context))
-        if not len(doc):
-            continue
-        fresh = np.r_[True, (gram[1:] != gram[:-1]) | (context[1:] != context[:-1])]
-        first = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
-        later = (doc > doc[first]) | (reading.within & (doc == doc[first]) & (pos > pos[first]))
-        # Overlapping repeats inside one document share their fate: keep them as one chain.
-        chained = ~fresh & ~later & np.r_[False, (doc[1:] == doc[:-1]) & (pos[1:] - pos[:-1] <= reading.window)]
-        heads = np.flatnonzero(~chained & ~later)
-        ends = np.maximum.reduceat(np.where(later, -1, last), heads)
-        spans = merged(doc[later], np.maximum(pos[later] - reading.reach, 0), pos[later] + reading.window)
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate([gram[heads].view(np.int64), mixed(spans[0].view(np.uint64)).view(np.int64)])),
-            pa.array(np.concatenate([context[heads].view(np.int64), np.zeros(len(spans[0]), np.int64)])),
-            pa.array(np.concatenate([doc[heads], spans[0]])),
-            pa.array(np.concatenate([pos[heads], -1 - spans[1]]).astype(np.int32)),
-            pa.array(np.concatenate([ends, spans[2]]).astype(np.int32))], names=["gram", "context", "doc_id", "pos", "last"])
+        yield from _one_a_context(ids[which], pos, pos, gram, context, reading)
+
+
+def _longer_anchors(batches: Iterator[pa.RecordBatch], before: Reading, reading: Reading) -> Iterator[pa.RecordBatch]:
+    """Longer anchors in place of the flagged ones: each lies in a part of the windows around the shorter one, together in all."""
+    shifts = np.minimum(np.arange(0, before.reach + 1, reading.reach + 1), before.reach - reading.reach)
+    for rows, texts in _blocks(batches, reading):
+        ids, lengths = np.array([r[0] for r in rows], dtype=np.int64), np.array([len(t) for t in texts])
+        which = np.repeat(np.arange(len(rows)), [len(r[1]) * len(shifts) for r in rows])
+        pos, last = (np.subtract.outer(np.array([f[end] for r in rows for f in r[1]]), shifts).ravel() for end in "ab")
+        usable, gram, context = _surroundings(RollingHash(np.concatenate(texts)), pos + (np.cumsum(lengths) - lengths)[which], which,
+                                              lengths, reading)
+        yield from _one_a_context(ids[which[usable]], pos[usable], last[usable], gram, context, reading)
+
+
+def _one_a_context(doc: np.ndarray, pos: np.ndarray, last: np.ndarray, gram: np.ndarray, context: np.ndarray,
+                   reading: Reading) -> Iterator[pa.RecordBatch]:
+    """One anchor for each context in a block; the others are settled here and go on as spans (pos below 0)."""
+    if not len(doc):
+        return
+    order = np.lexsort((pos, doc, context, gram))
+    doc, pos, last, gram, context = (x[order] for x in (doc, pos, last, gram, context))
+    fresh = np.r_[True, (gram[1:] != gram[:-1]) | (context[1:] != context[:-1])]
+    first = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
+    later = (doc > doc[first]) | (reading.within & (doc == doc[first]) & (pos > pos[first]))
+    # Overlapping repeats inside one document share their fate: keep them as one chain.
+    chained = ~fresh & ~later & np.r_[False, (doc[1:] == doc[:-1]) & (pos[1:] - pos[:-1] <= reading.window)]
+    heads = np.flatnonzero(~chained & ~later)
+    ends = np.maximum.reduceat(np.where(later, -1, last), heads)
+    spans = merged(doc[later], np.maximum(pos[later] - reading.reach, 0), last[later] + reading.window)
+    yield pa.RecordBatch.from_arrays([
+        pa.array(np.concatenate([gram[heads].view(np.int64), mixed(spans[0].view(np.uint64)).view(np.int64)])),
+        pa.array(np.concatenate([context[heads].view(np.int64), np.zeros(len(spans[0]), np.int64)])),
+        pa.array(np.concatenate([doc[heads], spans[0]])),
+        pa.array(np.concatenate([pos[heads], -1 - spans[1]]).astype(np.int32)),
+        pa.array(np.concatenate([ends, spans[2]]).astype(np.int32))], names=["gram", "context", "doc_id", "pos", "last"])
 
 
 def merged(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -310,23 +341,6 @@ def repeated_around(found: Suffixes, group_at: Callable[[int], np.ndarray], read
                                       names=["doc_id", "start", "end"])
 
 
-def _windows(batches: Iterator[pa.RecordBatch], reading: Reading) -> Iterator[pa.RecordBatch]:
-    """Hash and place of every window around crowded anchors."""
-    for rows, texts in _blocks(batches, reading):
-        lengths = np.array([len(t) for t in texts])
-        rolling, ends = RollingHash(np.concatenate(texts)), np.cumsum(lengths)
-        doc, starts, offset = [], [], []
-        for (key, flags, *_), begin, length in zip(rows, ends - lengths, lengths):
-            near = np.unique(np.concatenate([np.arange(max(f["a"] - reading.reach, 0), min(f["b"], length - reading.window) + 1)
-                                             for f in flags]))
-            starts.append(near + begin)
-            offset.append(near)
-            doc.append(np.full(len(near), key, np.int64))
-        at = np.concatenate(starts)
-        yield pa.RecordBatch.from_arrays([pa.array(rolling.of(at, at + reading.window).view(np.int64)), pa.array(np.concatenate(doc)),
-                                          pa.array(np.concatenate(offset).astype(np.int32))], names=["content", "doc_id", "start"])
-
-
 def texts_of(documents: DataFrame, id_col: str, text_col: str, carried: str | None = None) -> DataFrame:
     """(doc_id, text as UTF-8, and the carried column if any).
 
@@ -337,7 +351,7 @@ def texts_of(documents: DataFrame, id_col: str, text_col: str, carried: str | No
 
 
 def repeated_spans(documents: DataFrame, reading: Reading,
-                   compare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+                   compare: Callable[[Iterator[pa.RecordBatch], Reading], Iterator[pa.RecordBatch]]) -> DataFrame:
     """(doc_id, text, spans): for every document the places of windows that also start earlier.
 
     `documents` has doc_id (long), text (binary) and perhaps a column `carried`, which is returned too.  `compare` takes the runs
@@ -346,26 +360,37 @@ def repeated_spans(documents: DataFrame, reading: Reading,
     """
     others = documents.columns[2:]
     known = documents.where("doc_id IS NOT NULL")
-    anchors = known.select("doc_id", "text").where("text IS NOT NULL").mapInArrow(lambda b: _list_anchors(b, reading), "gram long, context long, doc_id long, pos int, last int")
-    settled = (anchors.repartition("gram").sortWithinPartitions("gram", "context", "doc_id", "pos")
-               .mapInArrow(lambda b: _classify(b, reading), "doc_id long, kind byte, a int, b int"))
-    flags = settled.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.collect_list(F.struct("kind", "a", "b")).alias("flags"))
-    # Both uses below read the texts by the same keys and columns, so Spark shuffles them once.
-    flagged = known.join(flags, "doc_id", "left")
-    only = lambda kind: (flagged.select("doc_id", F.filter("flags", lambda f: f.kind == kind).alias("flags"), "text", *others)
-                         .where(F.size("flags") > 0))
     buckets = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = (only(EDGE).mapInArrow(lambda b: _edge_runs(b, reading, buckets), RUN)
-             .repartition("bucket").mapInArrow(compare, "doc_id long, start int, end int"))
-    windows = only(CROWDED).mapInArrow(lambda b: _windows(b, reading), "content long, doc_id long, start int")
-    place = F.struct("doc_id", "start") if reading.within else F.struct("doc_id")
-    first = windows.groupBy("content").agg(F.min(place).alias("first"))
-    crowded = windows.join(first, "content").where(place > F.col("first")).select(
-        "doc_id", "start", (F.col("start") + reading.window).alias("end"))
-    more = edges.union(crowded).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("more"))
+
+    def settled(anchors: DataFrame, step: Reading) -> DataFrame:
+        return (anchors.repartition("gram").sortWithinPartitions("gram", "context", "doc_id", "pos")
+                .mapInArrow(partial(_classify, reading=step), "doc_id long, kind byte, a int, b int"))
+
+    # All uses of the texts read them by the same keys and columns, so Spark shuffles them once.
+    def flagged(flags: DataFrame) -> DataFrame:
+        return known.join(flags.groupBy("doc_id").agg(F.collect_list(F.struct("kind", "a", "b")).alias("flags")), "doc_id", "left")
+
+    def only(texts: DataFrame, kind: int) -> DataFrame:
+        return (texts.select("doc_id", F.filter("flags", lambda f: f.kind == kind).alias("flags"), "text", *others)
+                .where(F.size("flags") > 0))
+
+    def compared(texts: DataFrame, step: Reading) -> DataFrame:
+        return (only(texts, EDGE).mapInArrow(partial(_edge_runs, reading=step, buckets=buckets), RUN)
+                .repartition("bucket").mapInArrow(partial(compare, reading=step), "doc_id long, start int, end int"))
+
+    anchors = known.select("doc_id", "text").where("text IS NOT NULL").mapInArrow(partial(_list_anchors, reading=reading), ANCHOR)
+    texts = crowded = flagged(settled(anchors, reading).where("doc_id IS NOT NULL"))
+    edges = compared(texts, reading)
+    for before, step in pairwise(reading.prefixes()):
+        finer = settled(only(crowded, CROWDED).mapInArrow(partial(_longer_anchors, before=before, reading=step), ANCHOR), step)
+        edges = edges.union(finer.where(F.col("kind") == SPAN).select("doc_id", "a", "b"))
+        if step.reach:
+            crowded = flagged(finer.where(F.col("kind") != SPAN))
+            edges = edges.union(compared(crowded, step))
+    more = edges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("more"))
     sure = F.transform(F.filter("flags", lambda f: f.kind == SPAN), lambda f: F.struct(f.a.alias("start"), f.b.alias("end")))
     none = F.array().cast("array<struct<start:int,end:int>>")
-    found = flagged.join(more, "doc_id", "left").select(
+    found = texts.join(more, "doc_id", "left").select(
         "doc_id", "text", F.concat(F.coalesce(sure, none), F.coalesce("more", none)).alias("spans"), *others)
     return found.union(documents.where("doc_id IS NULL").select("doc_id", "text", none, *others))
 

@@ -92,4 +92,4 @@ def remove_repeated_strings(documents: DataFrame, window: int = WINDOW, gram: in
     ignored.  `limits` are the working sizes of Reading.
     """
     reading = Reading(window, gram, words=False, within=True, **limits)
-    return without_repeats(repeated_spans(texts_of(documents, id_col, text_col, carried), reading, lambda b: _compare(b, reading)), reading)
+    return without_repeats(repeated_spans(texts_of(documents, id_col, text_col, carried), reading, _compare), reading)

@@ -1,7 +1,8 @@
 """Removal of repeated word sequences with prefix-partitioned suffix trees.
 
 Suffixes are split into groups by their first words: a few words where that
-gives groups that fit into memory, the whole window where it doesn't.  Each
+gives groups that fit into memory, and more and more, up to a whole window,
+where it doesn't.  Each
 group is a subtree of the corpus's suffix tree and is built on its own.  Its
 internal nodes are the repeats; those deep enough show which windows occur in
 more than one document.
@@ -89,4 +90,4 @@ def remove_repeated_sequences(documents: DataFrame, window: int = WINDOW, gram:
     working sizes of Reading.
     """
     reading = Reading(window, gram, words=True, within=False, **limits)
-    return without_repeats(repeated_spans(texts_of(documents, id_col, text_col), reading, lambda b: _compare(b, reading)), reading)
+    return without_repeats(repeated_spans(texts_of(documents, id_col, text_col), reading, _compare), reading)

@@ -41,7 +41,7 @@ def corpus(seed, words):
     return list(zip(ids, texts))
 
 
-@pytest.mark.parametrize("crowd,block", [(1000, 1 << 20), (4, 300)])
+@pytest.mark.parametrize("crowd,block", [(1000, 1 << 20), (4, 300), (1, 300)])
 @pytest.mark.parametrize("words,window,gram", [(False, 20, 6), (False, 12, 5), (True, 13, 5), (True, 7, 3)])
 def test_matches_brute_force(spark, words, window, gram, crowd, block):
     rows = corpus(window + crowd, words)
@@ -61,7 +61,7 @@ def test_surroundings_with_half_a_hash_in_common_are_no_repeat(spark):
     assert [r.removed for r in remove_repeated_strings(frame, 20, 6).collect()] == [0, 0]
 
 
-def test_crowded_anchors_are_compared_window_by_window():
+def test_anchors_with_too_many_contexts_are_told_apart():
     import pyarrow as pa
     reading = repeats.Reading(20, 6, words=False, within=True)
     sizes = {1: 1, 2: 2, 3: reading.crowd + 1, 4: 3}
