@@ -20,7 +20,7 @@ from apledger.functions.text import clean_id, strip_whitespace, title_words
 from apledger.operators import closing, lineage, models, orders, quality, reconcile, reports, sketches
 from apledger.operators.payables import aging_days_from_due, on_time_payment
 from apledger.plans import medallion as m
-from apledger.session import ensure_checkpoint_dir, shared_dir
+from apledger.session import ensure_checkpoint_dir, new_run_dir, shared_dir
 from apledger.sources.catalog import Environment
 from apledger.sources.tables import manifest, read_table, typed_export
 
@@ -94,6 +94,21 @@ def silver_invoices_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rebuilt(spark, out.select(*cols), "silver", "ap_invoices_enriched")
 
 
+# --- inputs of reports that pass over their rows several times ---------------
+
+def _invoices_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver invoices parsed once and written, so that every further pass reads only typed columns."""
+    path = f"{new_run_dir(spark, 'invoices')}/rows"
+    m.reported_invoices(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _months_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend by month, one row each, computed once."""
+    ensure_checkpoint_dir(spark)
+    return monthly_spend(spark, data_dir).checkpoint()
+
+
 # --- staging view of the feed tables ----------------------------------------
 
 def schema_hints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +157,7 @@ def gl_variance_alerts(spark: SparkSession, data_dir: str, p: float = 0.05) -> D
 
 
 def spend_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconcile.spend_month_over_month(monthly_spend(spark, data_dir))
+    return reconcile.spend_month_over_month(_months_once(spark, data_dir))
 
 
 def running_spend_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,20 +398,20 @@ def approx_heavy_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- learned estimates ------------------------------------------------------
 
 def late_payment_classifier(spark: SparkSession, data_dir: str, cutoff=models.DEFAULT_CUTOFF) -> DataFrame:
-    return models.late_payment_classifier(m.reported_invoices(spark, data_dir), cutoff)
+    return models.late_payment_classifier(_invoices_once(spark, data_dir), cutoff)
 
 
 def days_to_pay_regression(spark: SparkSession, data_dir: str, cutoff=models.DEFAULT_CUTOFF) -> DataFrame:
-    return models.days_to_pay_regression(m.reported_invoices(spark, data_dir), cutoff)
+    return models.days_to_pay_regression(_invoices_once(spark, data_dir), cutoff)
 
 
 def category_inference(spark: SparkSession, data_dir: str, cutoff=models.DEFAULT_CUTOFF) -> DataFrame:
-    return models.category_inference(m.reported_invoices(spark, data_dir), cutoff)
+    return models.category_inference(_invoices_once(spark, data_dir), cutoff)
 
 
 def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.invoice_anomaly_scores(m.reported_invoices(spark, data_dir))
+    return models.invoice_anomaly_scores(_invoices_once(spark, data_dir))
 
 
 def spend_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
-    return models.spend_forecast(monthly_spend(spark, data_dir), horizon)
+    return models.spend_forecast(_months_once(spark, data_dir), horizon)
