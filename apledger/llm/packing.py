@@ -34,7 +34,7 @@ class Limits:
     loss_tokens: int = 2048
 
 
-class ChunkEncoder(dict):
+class ChunkEncoder:
     """Token ids (little-endian 32-bit) of chunks between white space; those met last are remembered.
 
     Fits tokenizers that drop white space, and that join neither text across
@@ -42,20 +42,20 @@ class ChunkEncoder(dict):
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
         self.tokenizer = tokenizer
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text.  Chunks that aren't known yet go to the tokenizer as one text, which saves a call for each."""
         split = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
-        if len(self) > REMEMBERED_CHUNKS:
-            self.clear()
-        unknown = {chunk for chunks in split for chunk in chunks if chunk not in self}
+        if len(self.known) > REMEMBERED_CHUNKS:
+            self.known.clear()
+        unknown = set().union(*split).difference(self.known)
         ending = [c for c in unknown if c[-1:] in (",", ".") and c[:-1].isalpha()]
         self._learn(list(unknown.difference(ending).union([c[:-1] for c in ending], [c[-1] for c in ending])))
         for chunk in ending:
-            self[chunk] = self[chunk[:-1]] + self[chunk[-1]]
-        return [b"".join(map(self.__getitem__, chunks)) for chunks in split]
+            self.known[chunk] = self.known[chunk[:-1]] + self.known[chunk[-1]]
+        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
 
     def _learn(self, chunks: list[str]) -> None:
         found = self.tokenizer.encode(" ".join(chunks), add_special_tokens=False)
@@ -64,7 +64,7 @@ class ChunkEncoder(dict):
         ids = np.array(found.ids, dtype="<u4").tobytes()
         at = 0
         for chunk, end in zip(chunks, (4 * np.searchsorted(starts, ends)).tolist()):
-            self[chunk] = ids[at:end]
+            self.known[chunk] = ids[at:end]
             at = end
 
 
