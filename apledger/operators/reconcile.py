@@ -27,13 +27,12 @@ def gold_ap_gl_variance(silver_invoices: DataFrame, silver_gl: DataFrame) -> Dat
     """Monthly AP spend joined to GL approved spend on the exact month text.
 
     A month with two GL rows gives two rows; a NULL or malformed month matches
-    nothing.  ``difference`` = actual - approved, unrounded.  The GL side has
-    one row per ledger month, so it is broadcast; the AP side is a
-    pre-aggregated one-row-per-month table.
+    nothing.  ``difference`` = actual - approved, unrounded.  The AP side has one
+    row per month; Spark broadcasts a side if it knows that side to be small.
     """
     monthly = monthly_spend(silver_invoices)
     gl = silver_gl.select("month", "gl_approved_spend")
-    joined = monthly.join(F.broadcast(gl), "month", "inner")
+    joined = monthly.join(gl, "month", "inner")
     out = joined.withColumn("difference", F.col("actual_spend") - F.col("gl_approved_spend"))
     return sort_by_month(out.select("month", "actual_spend", "gl_approved_spend", "difference"))
 

@@ -32,7 +32,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -104,44 +104,33 @@ class SchemaStore:
             fs.write_text(self.spark, self.path, json.dumps(wider))
 
 
-def _header_names(line: str | None) -> list[str]:
+def header_names(line: str | None) -> list[str]:
     if not line:
         return []
     return [n.strip().strip('"') for n in line.lstrip("﻿").split(",")]
 
 
-def read_headers(spark: SparkSession, paths: list[str]) -> dict[str, str]:
-    """First line of each file (the line that starts the block at offset 0)."""
-    lines = (spark.read.text(paths)
-             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
-                     F.monotonically_increasing_id().alias("_rid"), "value")
-             .where(F.col("start") == 0)
-             .groupBy("path").agg(F.min_by("value", "_rid").alias("header")))
-    return {r.path: r.header for r in lines.collect()}
+def header_lines(lines: DataFrame) -> DataFrame:
+    """(path, header): first line of each text file (the line that starts the block at offset 0)."""
+    return (lines.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
+                         F.monotonically_increasing_id().alias("_rid"), "value")
+            .where(F.col("start") == 0)
+            .groupBy("path").agg(F.min_by("value", "_rid").alias("header")))
 
 
-def read_csv_batch(spark: SparkSession, paths: list[str], headers: dict[str, str] | None = None) -> DataFrame | None:
-    """Read CSV files binding values by each file's own header; all columns as text.
+def bind_by_header(reader: DataFrameReader, paths: str | list[str], layouts: list[list[str]], layout: DataFrame) -> DataFrame:
+    """CSV files in one scan, each value under the name that its own file's header gives it; all columns as text.
 
-    All files are read in one scan as positional text columns (the reader
-    drops each file's header line); each row then picks its values by name
-    through its file's header, joined by broadcast (one row per file of the
-    batch).  ``headers`` maps file path to header line; when not given, the
-    header lines are read from the files.
+    The reader drops each file's header line and gives positional columns;
+    each row then picks its values through ``layout``, which has (_path,
+    _hdr), one row per file.  ``layouts`` lists the different headers, which
+    fix the columns and their order.
     """
-    headers = headers if headers is not None else read_headers(spark, paths)
-    names_by_path = {p: _header_names(headers.get(p)) for p in paths}
-    width = max((len(n) for n in names_by_path.values()), default=0)
-    if width == 0:
-        return None
-    names: list[str] = []
-    for n in names_by_path.values():
-        names += [c for c in n if c not in names]
+    width = max(map(len, layouts))
+    names = list(dict.fromkeys(name for layout_names in layouts for name in layout_names))
     schema = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
-    raw = (spark.read.schema(schema).options(**CSV_OPTIONS).csv([p for p in paths if names_by_path[p]])
-           .withColumn("_path", F.col("_metadata.file_path")))
-    layout = spark.createDataFrame([(p, n) for p, n in names_by_path.items() if n], "_path string, _hdr array<string>")
-    joined = raw.join(F.broadcast(layout), "_path", "left")
+    raw = reader.schema(schema).options(**CSV_OPTIONS).csv(paths).withColumn("_path", F.col("_metadata.file_path"))
+    joined = raw.join(layout, "_path", "left")
     values = F.array(*[F.col(f"_c{i}") for i in range(width)])
     picked = []
     for name in names:
@@ -150,6 +139,22 @@ def read_csv_batch(spark: SparkSession, paths: list[str], headers: dict[str, str
     return joined.select(*picked, "_path")
 
 
+def read_csv_batch(spark: SparkSession, paths: list[str], headers: dict[str, str] | None = None) -> DataFrame | None:
+    """Read the CSV files of one batch, values bound by each file's own header.
+
+    ``headers`` maps file path to header line; when not given, the header
+    lines are read from the files.  A batch has a limited number of files, so
+    their headers are broadcast.
+    """
+    if headers is None:
+        headers = {r.path: r.header for r in header_lines(spark.read.text(paths)).collect()}
+    names_by_path = {p: names for p in paths if (names := header_names(headers.get(p)))}
+    if not names_by_path:
+        return None
+    layout = spark.createDataFrame(list(names_by_path.items()), "_path string, _hdr array<string>")
+    return bind_by_header(spark.read, list(names_by_path), list(names_by_path.values()), F.broadcast(layout))
+
+
 def read_json_batch(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     """Read line-delimited JSON with every value kept as text, bound by key name."""
     df = spark.read.option("primitivesAsString", "true").json(paths)
