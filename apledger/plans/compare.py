@@ -49,7 +49,7 @@ def _close(a, b, tol_abs: float) -> bool:
     return a == b
 
 
-def same_rows(got: list, want: list, tol_abs: float = 0.0100001) -> tuple[bool, str]:
+def same_rows(got: list, want: list, tol_abs: float = 1e-6) -> tuple[bool, str]:
     """True when the two row lists are equal as multisets (floats within ``tol_abs``)."""
     g = sorted((tuple(_norm(v) for v in r) for r in got), key=_sort_key)
     w = sorted((tuple(_norm(v) for v in r) for r in want), key=_sort_key)
