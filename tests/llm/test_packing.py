@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from apledger.llm.packing import ChunkEncoder, Limits, pack_documents
+from apledger.llm.packing import ChunkEncoder, Limits, fill_sequences, pack_documents
 
 TEXTS = [None, "", " ", "\t\r\n", "One two  THREE", "Ünï cöde é Σας ΟΔΟΣ ok", "don't we'll <|endoftext|> x<|startoftext|>y",
          "a b\x1cc\x85d", "日本語 text 12345", "z" * 30_000, "long text, " * 9000]
@@ -55,3 +55,10 @@ def test_every_id_lies_once_in_a_sequence_within_limits(spark, path, limits):
 
 def test_empty_table(spark, path):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
+
+
+def test_next_example_has_the_largest_dot_product_with_free_room():
+    tokens, loss = np.array([6, 4, 5]), np.array([0.0, 4.0, 5.0])
+    sequences = list(fill_sequences(tokens, loss, Limits(tokens=10, segments=3, loss_tokens=10), last=True))
+    # In shares of an empty sequence, they ask for 0.93, 1.13 and 1.33; then the second fits whole, and the first fills the rest.
+    assert sequences == [[(2, 0, 5), (1, 0, 4), (0, 0, 1)], [(0, 1, 4)], [(0, 5, 1)]]

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -29,6 +30,21 @@ def test_overflow_goes_to_the_next_shard_clockwise():
     assert [(p["arc"], p["shard"], p["high"] - p["low"]) for p in places] == [(0, 0, 2), (0, 1, 2), (0, 2, 1), (1, 2, 1)]
 
 
+def test_places_equal_a_walk_row_by_row():
+    rng = random.Random(6)
+    for shards in (1, 2, 5, 8):
+        counts = {arc: rng.choice([0, 1, 3, 40]) for arc in rng.sample(range(30), 20)}
+        orders = [rng.sample(range(shards), shards) for _ in range(30)]
+        total = sum(counts.values())
+        room, walked = [total // shards + (s < total % shards) for s in range(shards)], Counter()
+        for arc in sorted(counts):
+            for _ in range(counts[arc]):
+                shard = next(s for s in orders[arc] if room[s])
+                room[shard] -= 1
+                walked[arc, shard] += 1
+        assert {(p["arc"], p["shard"]): p["high"] - p["low"] for p in place_arcs(counts, orders, shards)} == walked
+
+
 def test_empty_table(spark):
     assert shard_rows(spark.range(0), "id", 4).count() == 0
     assert all(sorted(order) == [0, 1] for order in clockwise_shards(spark, 2, arcs=64))

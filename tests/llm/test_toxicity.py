@@ -1,3 +1,6 @@
+from itertools import product
+
+import numpy as np
 import pytest
 
 from apledger.llm.jobs import toxicity_of_documents
@@ -16,6 +19,26 @@ def test_disguised_spelling_is_restored(spark):
         assert restorer.plain(token) == word
 
 
+def test_search_finds_the_likeliest_of_all_readings():
+    rng = np.random.default_rng(4)
+    restorer = Restorer.fit(rng.integers(0, 1000, (28, 28, 28)))
+    # What each character may stand for, and at what cost.
+    channel = {"a": {"a": 0}, "m": {"m": 0}, "é": {"é": 0}, "0": {"o": 1}, "1": {"i": 1, "l": 1}, "|": {"i": 1, "l": 1, "": 3},
+               "!": {"i": 1, "": 3}, "*": {"": 0}, " ": {"": 0, " ": 0.5}}
+
+    def likelihood(letters):
+        classes = [0, 0, *(0 if c == " " else ord(c) - 96 if c < "é" else 27 for c in letters), 0]
+        return sum(restorer.log_share[three] for three in zip(classes, classes[1:], classes[2:]))
+
+    for _ in range(300):
+        word = "".join(rng.choice(list(channel), rng.integers(1, 8)))
+        if any(a == b for a, b in zip(word, word[1:])):
+            continue
+        readings = product(*(channel[c].items() for c in word))
+        scores = [(likelihood("".join(c for c, _ in r)) - sum(cost for _, cost in r), "".join(c for c, _ in r)) for r in readings]
+        assert dict((t, s) for s, t in sorted(scores))[restorer.restore(word, 0.5)] == pytest.approx(max(scores)[0]), word
+
+
 def test_odd_rows_and_held_back_words(spark):
     bad = [(f"sample {i} says moron here", 1) for i in range(40)]
     good = [(f"sample {i} says hello here", 0) for i in range(80)]
