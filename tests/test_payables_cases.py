@@ -50,13 +50,13 @@ def test_csv_scans_keep_late_and_swapped_columns(spark, scratch):
 def test_csv_scans_of_files_with_long_lines_quotes_and_no_lines(spark, scratch):
     folder = f"{scratch}/some files"
     os.makedirs(f"{folder}/later")
-    for name, text in (("a.csv", 'id,note\n1,"x, ""y"", z"\n'), ("b.csv", ""), ("later/c.csv", "id,note\n2,short,beyond,\n"), ("d.txt", "no,csv\n")):
+    for name, text in (("a.csv", 'id,note\n1,"x, ""y"", z"\n'), ("b.csv", ""), ("later/c.csv", "id,note\n2,short,beyond,\n"), ("long.csv", f'id,note\n3,"{"x," * 20_000}"\n'), ("d.txt", "no,csv\n")):
         with open(f"{folder}/{name}", "w") as file:
             file.write(text)
-    assert sorted(map(tuple, csv_scan(spark, folder).select("id", "note").collect())) == [(1, 'x, "y", z'), (2, "short")]
+    assert sorted(map(tuple, csv_scan(spark, folder).select("id", "note").collect())) == [(1, 'x, "y", z'), (2, "short"), (3, "x," * 20_000)]
     found = csv_scan_headerless(spark, folder)
     assert found.columns == ["_c0", "_c1", "_c2", "_c3"]
-    assert sorted(r._c2 for r in found.where("_c2 IS NOT NULL").collect()) == ["beyond"] and found.count() == 4
+    assert sorted(r._c2 for r in found.where("_c2 IS NOT NULL").collect()) == ["beyond"] and found.count() == 6
     os.makedirs(f"{scratch}/blank")
     open(f"{scratch}/blank/e.csv", "w").close()
     assert csv_scan(spark, f"{scratch}/blank").columns == []
