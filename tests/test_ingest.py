@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from apledger.feeds import GL_TOTALS, SUPPLIERS
 from apledger.sources.catalog import Environment
 from apledger.plans.pipeline import feed_stager, stage_all
-from apledger.streaming.ingest import staged_scan
+from apledger.streaming.ingest import read_csv_batch, staged_scan
 
 
 def write(root, rel, text, mtime):
@@ -157,3 +157,29 @@ def test_environments_of_two_roots_stay_apart(spark, scratch):
     one.publish(one.draft(afresh=True))
     with pytest.raises(LookupError):
         one.read("silver", "apart")
+
+
+def test_a_long_list_of_files_is_looked_up_in_few_tasks(spark, scratch):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    f1 = write(scratch, "landing/suppliers/a/s1.csv", 'SupplierID,Supplier\n"1","Acme"\n', 1000)
+    s = stager(spark, scratch, SUPPLIERS, manifest(spark, [(1, f1)]))
+    during = []
+
+    def note(batch, batch_id):
+        during.append(int(spark.conf.get(setting)))
+        s.stage_batch(batch, batch_id)
+
+    s.run(note)
+    assert during == [spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(setting) == before
+    assert s.staged_table().count() == 1
+
+
+def test_rows_find_their_values_by_position_not_by_searching_the_header(spark, scratch):
+    files = {"a.csv": "A,B\n1,2\n", "b.csv": "B,C,A\n3,4,5\n"}
+    paths = ["file:" + os.path.join(scratch, write(scratch, name, text, 1000)) for name, text in files.items()]
+    rows = read_csv_batch(spark, paths)
+    assert rows_of(rows.select("A", "B", "C")) == [("1", "2", None), ("5", "3", "4")]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_position" not in plan.split("Join")[0]
