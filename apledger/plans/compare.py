@@ -30,7 +30,8 @@ def _sort_key(row):
             out.append((1, v.isoformat()))
         else:
             out.append((1, str(v)))
-    return out
+    # Rows that differ by cents only are told apart by their exact numbers.
+    return out, [v for v in row if isinstance(v, float)]
 
 
 def _close(a, b, tol_abs: float) -> bool:
