@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from apledger.feeds import GL_TOTALS, SUPPLIERS
 from apledger.sources.catalog import Environment
 from apledger.plans.pipeline import feed_stager, stage_all
+from apledger.streaming import ingest
 from apledger.streaming.ingest import read_csv_batch, staged_scan
 
 
@@ -183,3 +184,21 @@ def test_rows_find_their_values_by_position_not_by_searching_the_header(spark, s
     assert rows_of(rows.select("A", "B", "C")) == [("1", "2", None), ("5", "3", "4")]
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert "array_position" not in plan.split("Join")[0]
+
+
+def test_small_files_read_whole_give_the_rows_of_a_scan(spark, scratch, monkeypatch):
+    # Made-up files: blank lines, both kinds of line end, quoted commas and quotes, short and long rows, a broken byte.
+    texts = [b'\xef\xbb\xbfa,b,c\r\n"1, ""x""","",\r\n\r\n  \t\n2\n3,4,5,6\n', b"\n\nb,a\nx\xffy, z \rlast,\"open\nnext,1", b"a,b,c\n", b"c\n\x00\n\"\"\n"]
+    paths, headers = [], {}
+    for i, (text, header) in enumerate(zip(texts, ("a,b,c", "b,a", "a,b,c", "c"))):
+        path = os.path.join(scratch, f"f{i}.csv")
+        with open(path, "wb") as file:
+            file.write(text)
+        paths.append(f"file:{path}")
+        headers[paths[-1]] = header
+    found = []
+    for limit in (0, 24, 1 << 20):
+        monkeypatch.setattr(ingest, "SMALL_FILE", limit)
+        found.append(rows_of(read_csv_batch(spark, paths, headers)))
+    assert found[0] == found[1] == found[2]
+    assert len(found[0]) == 7
