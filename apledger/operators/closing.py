@@ -23,12 +23,13 @@ def month_end_accrual(silver: DataFrame, files: DataFrame, history: int = HISTOR
     the mean over the latest `history` months for which that delay had passed at the close.
     Only files that had arrived by then count, so later ones never change an estimate.
 
-    Rows are first added up by month and arrival month; all that follows works on that small table.
+    Rows are first added up by month and arrival month; all that follows works on that small table,
+    which is checkpointed, as it is used several times and invoices should be read once.
     """
     arrived = F.month(F.col("arrived_at")) + 12 * F.year(F.col("arrived_at")) - 1
     amounts = (with_arrival(silver.where("month IS NOT NULL").select("month", "invoice_amount", "file_id"), files)
                .groupBy("month", arrived.alias("arrived")).agg(F.sum("invoice_amount").alias("amount"))
-               .withColumn("close", month_index(F.col("month"))))
+               .withColumn("close", month_index(F.col("month"))).checkpoint())
     spend = amounts.groupBy("month", "close").agg(
         sum_cents_where(F.col("arrived") <= F.col("close"), F.col("amount")).alias("known_spend"),
         sum_cents(F.col("amount"), empty_as_zero=True).alias("final_spend"))

@@ -160,3 +160,10 @@ def test_accrual_ignores_files_that_arrive_later(spark):
     close = 12 * 2023 + 6
     other = run([r for r in rows if r[2] <= close] + [("2001-01", 1e6, close + 1), ("2023-03", -500.0, close + 2)])
     assert all(other[m].estimated_spend == r.estimated_spend for m, r in found.items() if m <= "2023-06")
+
+
+def test_accruals_read_invoices_once(spark, scratch):
+    files = spark.createDataFrame([(1, "f1", dt.datetime(2022, 2, 5))], "file_id bigint, path string, arrived_at timestamp_ntz")
+    spark.createDataFrame([("2022-01", 10.0, 1)], "month string, invoice_amount double, file_id bigint").write.parquet(f"{scratch}/silver")
+    found = closing.month_end_accrual(spark.read.parquet(f"{scratch}/silver"), files)
+    assert found.inputFiles() == [] and found.first().final_spend == 10.0
