@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from apledger.functions.dates import parse_flexible_date, parse_strict_date
+from apledger.functions.dates import parse_flexible_date, parse_strict_date, with_parsed_dates
 
 STRICT = [("%m/%d/%Y", r"\d{2}/\d{2}/\d{4}"), ("%m/%d/%y", r"\d{2}/\d{2}/\d{2}"),
           ("%d/%m/%Y", r"\d{2}/\d{2}/\d{4}"), ("%Y/%m/%d", r"\d{4}/\d{2}/\d{2}"),
@@ -66,6 +66,22 @@ def test_flexible_examples_from_the_rule(spark):
     assert got["0007/1/2025"] is None
 
 
+def test_only_short_years_tell_zero_padded_numbers_apart(spark):
+    got = _parse(spark, ["001/02/2025", "001/2/0020", "1/2/0020", "1/ 05/2025", "1/2/025", "001/2/05", "1/2/0000", "2025-1-2T10"],
+                 parse_flexible_date)
+    assert {text: day and day.isoformat() for text, day in got.items()} == {
+        "001/02/2025": "2025-01-02", "001/2/0020": None, "1/2/0020": "0020-01-02", "1/ 05/2025": "2025-01-05",
+        "1/2/025": "2025-01-02", "001/2/05": None, "1/2/0000": None, "2025-1-2T10": None}
+
+
+def test_a_filter_on_a_parsed_date_looks_at_its_text_only_a_few_times(spark):
+    rows = spark.createDataFrame([("7/1/2025", "x"), (None, "y")], "day string, name string").repartition(2)
+    dated = with_parsed_dates(rows, {"day": "day"}).where("day IS NOT NULL").groupBy(F.date_trunc("week", "day")).count()
+    plan = dated._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("regexp_replace") + plan.count("rlike") <= 6
+    assert dated.count() == 1
+
+
 def test_strict_fixed_cases(spark):
     got = _parse(spark, CASES, parse_strict_date)
     for c in CASES:
