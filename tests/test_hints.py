@@ -2,8 +2,10 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from apledger.feeds import INVOICES
-from apledger.functions.hints import apply_hints, narrowest_type
+from apledger.functions.hints import WIDTHS, apply_hints, narrowest_type, value_width
 from apledger.sources.tables import staged_view
 
 
@@ -32,6 +34,20 @@ def test_narrowest_type(spark):
                                                             "d": "string", "e": None}
 
 
+def test_narrowest_type_of_values_at_the_edges(spark):
+    columns = {"largest int": ["2147483647", "\u00a0-5\n"], "over int": ["2147483648", "1"], "over bigint": ["9223372036854775808"],
+               "exponent": ["1e5", "7"], "no fraction": ["5."], "blank": [" ", "\t", None], "inner space": ["1 2"], "letters": ["3", "e"]}
+    found = {name: narrowest_type(spark.createDataFrame([(v,) for v in values], "v string"), ["v"])["v"] for name, values in columns.items()}
+    assert found == {"largest int": "int", "over int": "bigint", "over bigint": "double", "exponent": "double", "no fraction": "string",
+                     "blank": None, "inner space": "string", "letters": "string"}
+
+
+def test_every_value_has_a_width(spark):
+    df = spark.createDataFrame([("1", "x", "2.5")], "a string, b string, c string")
+    widths = df.select(*[value_width(F.col(c)).alias(c) for c in df.columns]).first()
+    assert [WIDTHS[w] for w in widths] == ["int", "string", "double"]
+
+
 def test_staged_view_orders_columns_and_infers_extra(spark):
     cols = list(INVOICES.columns) + ["TaxAmount", "file_id"]
     row = ["INV-1", "01/05/2025", "2/4/25", None, "1", "IT services", "cc-1", "100.10", "usd", "po-1",
