@@ -41,8 +41,12 @@ def running_totals(rows: DataFrame, key: str, order: list[str], value: str, tota
 
 
 def po_invoice_match(order_lines: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Whether the order behind each invoice still covers it, invoices taken by date, then number; credit notes give value back."""
-    wanted = invoices.select("invoice_id", F.when(F.col("poid") != "", F.col("poid")).alias("poid"), "invoice_amount", "invoice_date")
+    """Whether the order behind each invoice still covers it, invoices taken by date, then number; credit notes give value back.
+
+    Invoices are checkpointed, as those with and without an order take different ways and finding
+    sorted ranges reads them again; so they are parsed once.
+    """
+    wanted = invoices.select("invoice_id", F.when(F.col("poid") != "", F.col("poid")).alias("poid"), "invoice_amount", "invoice_date").checkpoint()
     dated = wanted.where("poid IS NOT NULL").withColumn("_undated", F.col("invoice_date").isNull())
     billed = running_totals(dated, "poid", ["_undated", "invoice_date", "invoice_id"], "invoice_amount", "billed_to_date").withColumn(
         "billed_to_date", round_cents(F.col("billed_to_date")))

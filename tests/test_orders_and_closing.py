@@ -110,6 +110,12 @@ def test_po_invoice_match_with_one_order_holding_many_invoices(spark, invoices):
         assert (r.ordered_value, r.billed_to_date) == (pytest.approx(ordered_value, abs=1e-6), pytest.approx(total, abs=1e-6)), r
 
 
+def test_po_invoice_match_reads_invoices_once(spark, invoices, scratch):
+    invoices[2].write.parquet(f"{scratch}/invoices")
+    found = orders.po_invoice_match(order_lines(spark)[1], spark.read.parquet(f"{scratch}/invoices"))
+    assert not [f for f in found.inputFiles() if "/invoices/" in f] and found.count() == invoices[2].count()
+
+
 def test_payables_rollforward(invoices):
     rows, files, silver, manifest = invoices
     once = [r for r in canonically(rows, files) if r[1]]
