@@ -58,3 +58,9 @@ def test_staged_view_orders_columns_and_infers_extra(spark):
     assert dict(out.dtypes)["TaxAmount"] == "double"
     r = out.first()
     assert (r.SupplierID, r.Quantity, r.InvoiceAmount, r.TaxAmount) == (1, 2, 100.1, 3.5)
+
+
+def test_types_known_to_be_needed_never_change_the_result(spark):
+    df = spark.createDataFrame([("1", "2.5", "x", None, "7"), ("2", "3", "4", " ", "1.5")], "a string, b string, c string, d string, e string")
+    known = narrowest_type(df.limit(1), df.columns)
+    assert narrowest_type(df, df.columns, known) == narrowest_type(df, df.columns) == {"a": "int", "b": "double", "c": "string", "d": None, "e": "double"}

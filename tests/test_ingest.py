@@ -202,3 +202,16 @@ def test_small_files_read_whole_give_the_rows_of_a_scan(spark, scratch, monkeypa
         found.append(rows_of(read_csv_batch(spark, paths, headers)))
     assert found[0] == found[1] == found[2]
     assert len(found[0]) == 7
+
+
+def test_many_small_files_share_tasks(spark, scratch):
+    paths = ["file:" + os.path.join(scratch, write(scratch, f"f{i}.csv", f"A\n{i}\n", 1000)) for i in range(400)]
+    rows = read_csv_batch(spark, paths)
+    assert rows.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert sorted(int(r.A) for r in rows.collect()) == list(range(400))
+
+
+def test_a_batch_finds_its_own_manifest_rows(spark, scratch):
+    files = manifest(spark, [(i, f"landing/suppliers/{i}.csv") for i in range(5)])
+    found = stager(spark, scratch, SUPPLIERS, files).manifest_rows([f"file:{scratch}/landing/suppliers/{i}.csv" for i in (1, 3)], files)
+    assert rows_of(found.select("file_id")) == [(1,), (3,)]

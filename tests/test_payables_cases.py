@@ -60,3 +60,19 @@ def test_csv_scans_of_files_with_long_lines_quotes_and_no_lines(spark, scratch):
     os.makedirs(f"{scratch}/blank")
     open(f"{scratch}/blank/e.csv", "w").close()
     assert csv_scan(spark, f"{scratch}/blank").columns == []
+
+
+def test_csv_scan_finds_the_header_of_a_row_without_sorting_rows_by_file(spark, scratch):
+    for name, text in (("a", "id,x\n1,2\n"), ("b", "﻿x,id\n4,3\n")):
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as file:
+            file.write(text)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        found = csv_scan(spark, scratch)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.id, r.x) for r in found.collect()) == [(1, 2), (3, 4)]
+    finally:
+        spark.conf.set(setting, before)
+    assert "SortMergeJoin" not in plan
