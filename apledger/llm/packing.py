@@ -44,6 +44,9 @@ class ChunkEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.known: dict[str, bytes] = {}
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_word[[i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text.  Chunks that aren't known yet go to the tokenizer as one text, which saves a call for each."""
@@ -52,11 +55,31 @@ class ChunkEncoder:
             self.known.clear()
         unknown = set().union(*split).difference(self.known)
         ending = [c for c in unknown if c[-1:] in (",", ".") and c[:-1].isalpha()]
-        self._learn(list(unknown.difference(ending).union([c[:-1] for c in ending], [c[-1] for c in ending])))
+        parts = unknown.difference(ending).union([c[:-1] for c in ending], [c[-1] for c in ending])
+        words = [c for c in parts if c.isascii() and c.isalpha()]
+        if self._learn_words(words):
+            parts.difference_update(words)
+        self._learn(list(parts))
         for chunk in ending:
             self.known[chunk] = self.known[chunk[:-1]] + self.known[chunk[-1]]
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
 
+    def _learn_words(self, words: list[str]) -> bool:
+        """Learn words of plain letters, told apart by the tokens that end a word; False if the tokenizer doesn't mark these.
+
+        The tokenizer needn't keep track of offsets then, which take it a third of its time.
+        """
+        found = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, dtype="<u4")
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        if len(ends) != len(words):
+            return False
+        ids, at = ids.tobytes(), 0
+        for word, end in zip(words, ends):
+            self.known[word] = ids[at:end]
+            at = end
+        return True
+
     def _learn(self, chunks: list[str]) -> None:
         found = self.tokenizer.encode(" ".join(chunks), add_special_tokens=False)
         starts = np.fromiter((start for start, _ in found.offsets), dtype=np.int64, count=len(found.ids))

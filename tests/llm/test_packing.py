@@ -62,3 +62,12 @@ def test_next_example_has_the_largest_dot_product_with_free_room():
     sequences = list(fill_sequences(tokens, loss, Limits(tokens=10, segments=3, loss_tokens=10), last=True))
     # In shares of an empty sequence, they ask for 0.93, 1.13 and 1.33; then the second fits whole, and the first fills the rest.
     assert sequences == [[(2, 0, 5), (1, 0, 4), (0, 0, 1)], [(0, 1, 4)], [(0, 5, 1)]]
+
+
+def test_plain_words_are_learned_without_offsets(path, monkeypatch):
+    tokenizer, slow = Tokenizer.from_file(path), []
+    encoder = ChunkEncoder(tokenizer)
+    monkeypatch.setattr(encoder, "_learn", slow.extend)
+    found = encoder.encode(["Antidisestablishmentarianism of cats"])[0]
+    assert np.frombuffer(found, "<u4").tolist() == tokenizer.encode("antidisestablishmentarianism of cats", add_special_tokens=False).ids
+    assert not slow
